@@ -43,7 +43,7 @@ def render_itemset(items: str | Column) -> Column:
 
 def split_categories(categories: str | Column) -> Column:
     """Category names of a comma-separated list, trimmed, empty parts dropped."""
-    parts = F.transform(F.split(_col(categories), ","), lambda p: F.trim(p, r" \t\r\n"))
+    parts = F.transform(F.split(_col(categories), ","), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
     return F.filter(parts, lambda p: p != "")
 
 
