@@ -66,3 +66,10 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def keep(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a small frame whose lineage is already short (it starts at a
+    checkpoint) and return it with its row count, computed in the same pass."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
