@@ -16,14 +16,15 @@ HEADER = "user_id"
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    return lines.select("source_file", "line_no", "line", csv_fields("line").alias("_f"))
+    return lines.select("source_file", "line_no", "line", csv_fields("line").alias("_f"),
+                        F.col("line").contains(",").alias("_comma"))
 
 
 def _skip_cause() -> Column:
     f1, f2 = F.col("_f.f1"), F.col("_f.f2")
     return (
-        F.when(f2.isNull(), F.lit("too_few_fields"))
-        .when((f1 == "") | f1.isNull() | (f2 == ""), F.lit("empty_field"))
+        F.when(f2.isNull() & ~F.col("_comma"), F.lit("too_few_fields"))
+        .when(f1.isNull() | (f1 == "") | f2.isNull() | (f2 == ""), F.lit("empty_field"))
         .when(f1 == HEADER, F.lit("header"))
     )
 
