@@ -4,6 +4,7 @@ from revmine.functions.columns import (  # re-exported for callers
     csv_fields,
     md5_bucket,
     nfc,
+    nfc_frame,
     normalize_city,
     render_itemset,
     split_categories,
@@ -18,6 +19,7 @@ __all__ = [
     "csv_fields",
     "md5_bucket",
     "nfc",
+    "nfc_frame",
     "normalize_city",
     "render_itemset",
     "split_categories",

@@ -69,6 +69,18 @@ def _nfc_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
 
 
+def nfc_frame(df, column: str, out: str):
+    """Add ``out`` = NFC form of ``column``; only non-ASCII rows go to Python.
+
+    ASCII text is already in NFC, so those rows are copied as they are and the
+    Python helper sees only the rows that can change.
+    """
+    ascii_only = F.coalesce(~F.col(column).rlike(r"[^\x00-\x7F]"), F.lit(True))
+    plain = df.where(ascii_only).withColumn(out, F.col(column))
+    other = df.where(~ascii_only).withColumn(out, nfc(column))
+    return plain.unionByName(other)
+
+
 def nfc(text: str | Column) -> Column:
     """Unicode NFC normal form.
 

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """Keep one row per key. Meant for tables whose rows with equal keys are
-    identical copies, where any survivor is the right one. Plans as a hash
-    aggregate with a map-side partial step, so copies collapse before the shuffle."""
+def distinct_by_key(df: DataFrame, key: str | list[str], copies: bool = True) -> DataFrame:
+    """Keep one row per key.
+
+    With ``copies`` (rows with equal keys are identical), whole-row
+    ``distinct`` is exact and plans as a hash aggregate with a map-side partial
+    step, so copies collapse before the shuffle; keeping the first value of
+    each string column instead would plan as a sort aggregate. Otherwise an
+    arbitrary row per key is kept.
+    """
+    if copies:
+        return df.distinct()
     keys = [key] if isinstance(key, str) else key
     return df.dropDuplicates(keys)
 
