@@ -238,3 +238,40 @@ SELECT stars, count(*) AS n_reviews, avg(length(text)) AS avg_length, max(length
        count(*) FILTER (WHERE regexp_matches(text, '^\\s*$')) AS n_empty
 FROM (SELECT DISTINCT ON (review_id) * FROM reviews) GROUP BY stars
 """
+
+
+def review_text_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent words of the texts of each star value 1 to 5.
+
+    Words are lower-cased runs of Unicode letters and digits. Counting is a
+    partial-then-final aggregate over (stars, word); each star value's top k
+    is its own TakeOrderedAndProject plan, so no task ever holds a whole
+    vocabulary.
+    """
+    from functools import reduce
+
+    from revmine.functions import word_tokens
+
+    d = distinct_reviews(reviews).where(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0))
+    words = d.select("stars", F.explode(word_tokens("text")).alias("word"))
+    counts = words.groupBy("stars", "word").agg(F.count(F.lit(1)).alias("n"))
+    per_star = [
+        top_k(counts.where(F.col("stars") == s), [F.desc("n"), F.asc("word")], k)
+        for s in (1.0, 2.0, 3.0, 4.0, 5.0)
+    ]
+    best = reduce(lambda a, b: a.unionByName(b), per_star)
+    return best.select("stars", F.col("rank").cast("int").alias("rank"), "word", "n")
+
+
+def review_text_terms_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return review_text_terms(tables.reviews(spark, data_dir), k)
+
+
+REVIEW_TEXT_TERMS_SQL = """
+WITH d AS (SELECT DISTINCT ON (review_id) * FROM reviews),
+w AS (SELECT stars, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+')) AS word
+      FROM d WHERE stars IN (1, 2, 3, 4, 5)),
+c AS (SELECT stars, word, count(*) AS n FROM w GROUP BY 1, 2)
+SELECT stars, CAST(row_number() OVER (PARTITION BY stars ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM c QUALIFY rank <= 20
+"""

@@ -11,13 +11,15 @@ import pytest
 
 from tests.helpers import duck, rows
 
-MODULES = ["statistics", "ratings", "enrich", "mining", "layout", "quality"]
+MODULES = ["revmine.plans.statistics", "revmine.plans.ratings", "revmine.plans.enrich", "revmine.plans.mining",
+           "revmine.plans.layout", "revmine.plans.quality", "revmine.plans.approx", "revmine.plans.graph",
+           "revmine.streaming.feed"]
 
 
 def _pairs():
     out = []
     for m in MODULES:
-        mod = importlib.import_module(f"revmine.plans.{m}")
+        mod = importlib.import_module(m)
         for attr in dir(mod):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = getattr(mod, attr[:-4].lower() + "_job", None)
