@@ -62,7 +62,12 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint folder the frame is persisted to memory and disk instead.
     """
     if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # the checkpoint write runs its own job; reading the rows from a
+        # short-lived cache keeps it from computing the plan a second time
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
