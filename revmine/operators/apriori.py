@@ -105,7 +105,9 @@ def mine_levels(members: DataFrame, passes, *, chunked: bool, max_size: int | No
         occurrences = _semi(extended, level.select(*g, "items"), g + ["items"], n_level, k, broadcast_bytes)
         # an extension item must belong to some frequent itemset of this level
         surviving = level.select(*g, F.explode("items").alias("item")).distinct()
-        frequent = materialize(frequent.join(surviving, g + ["item"], "left_semi"))
+        pruned, _ = keep(frequent.join(surviving, g + ["item"], "left_semi"))
+        frequent.unpersist()
+        frequent = pruned
 
     result = levels[0]
     for lv in levels[1:]:
