@@ -156,3 +156,24 @@ def test_support_must_be_positive(spark):
     with pytest.raises(ValueError):
         apriori.son_candidates(members, 3, 4)
     assert F is not None
+
+
+def test_json_lines_and_sql_views(spark, scratch):
+    from revmine.sources.jsonl import read_json_fields
+    from revmine.sources.tables import REVIEWS
+    from revmine.sources.views import sql_over_views
+
+    path = os.path.join(scratch, "reviews.json")
+    with open(path, "w") as f:
+        for rid, u, b, s, d in REVIEWS_ROWS:
+            f.write(json.dumps({"review_id": rid, "user_id": u, "business_id": b, "stars": s, "date": d}) + "\n")
+    r = read_json_fields(spark, path, REVIEWS)
+    row = statistics.review_statistics(r).first()
+    assert (row.n_review, row.n_review_2018, row.n_user, row.n_business) == (8, 4, 4, 5)
+    nv = sql_over_views(spark, {"reviews": r, "businesses": businesses(spark)},
+                        "SELECT r.user_id, r.business_id FROM reviews r JOIN businesses b USING (business_id) "
+                        "WHERE b.state = 'NV'")
+    assert nv.count() == 5
+
+
+REVIEWS_ROWS = REVIEWS
