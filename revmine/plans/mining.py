@@ -234,7 +234,7 @@ def state_heavy_user_itemset_details_job(spark: SparkSession, data_dir: str, sta
     return result
 
 
-def sampled_frequent_itemsets(members: DataFrame, support_fraction: float = 0.05, fraction: float = 0.2,
+def sampled_frequent_itemsets(members: DataFrame, support_fraction: float = 0.1, fraction: float = 0.5,
                               seed: int = 7, slack: float = 0.8) -> DataFrame:
     """Approximate frequent itemsets from a Bernoulli sample of baskets.
 
@@ -249,7 +249,7 @@ def sampled_frequent_itemsets(members: DataFrame, support_fraction: float = 0.05
     keep = md5_bucket(F.concat(F.lit(f"{seed}:"), F.col("basket_id")), buckets) < int(fraction * buckets)
     sample = members.where(keep)
     n_sample = sample.select("basket_id").distinct().count()
-    threshold = max(1, int(support_fraction * n_sample * slack))
+    threshold = max(2, int(support_fraction * n_sample * slack))
     found = mining.apriori(sample, threshold)
     return found.select("items", "size", F.col("support").alias("sample_support"),
                         (F.col("support") / F.lit(fraction)).alias("support_est"))
