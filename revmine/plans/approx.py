@@ -129,7 +129,7 @@ def near_duplicate_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_reviews(tables.reviews(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------------------------
 
 SIMILAR_REVIEWERS_SQL = """
 WITH m AS (SELECT DISTINCT user_id, business_id FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL),

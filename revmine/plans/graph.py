@@ -95,7 +95,7 @@ def friend_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return friend_pagerank(tables.users(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------------------------
 
 FRIEND_GRAPH_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (

@@ -259,7 +259,7 @@ def sampled_frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFra
     return sampled_frequent_itemsets(user_members(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- equivalent SQL (DuckDB) ---------------------------------------------------------------
 # Frequent itemsets of every size come from a recursive CTE that grows each
 # basket's sorted itemsets one member at a time and, within each step, keeps
 # only new itemsets whose count of baskets (times the chunk count) reaches the

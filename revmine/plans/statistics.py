@@ -170,7 +170,7 @@ def distinct_reviews_job(spark: SparkSession, data_dir: str, out: str | None = N
     return result
 
 
-# --- reference SQL (DuckDB dialect) stating what the queries above return -------------------
+# --- equivalent SQL (DuckDB dialect) stating what the queries above return -------------------
 
 REVIEW_STATISTICS_SQL = """
 SELECT count(*) AS n_review,

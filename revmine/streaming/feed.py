@@ -321,7 +321,7 @@ def feed_lateness_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lateness_profile(tables.review_feed(spark, data_dir))
 
 
-# --- reference SQL (DuckDB): the final state of each stream over the whole feed -------------
+# --- equivalent SQL (DuckDB): the final state of each stream over the whole feed -------------
 
 def _sql_const():
     from revmine.plans.quality import REVIEW_FEED_PARSE_SQL, REVIEW_FEED_UPSERT_SQL
