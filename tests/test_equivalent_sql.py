@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it must return exactly what the SQL returns.
+"""Each job that has equivalent SQL beside it must return exactly what the SQL returns.
 
 Pairs are found by name: ``NAME_SQL`` in a plans module states the result of
 ``name_job`` in the same module.
@@ -30,7 +30,7 @@ def _pairs():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
