@@ -35,14 +35,15 @@ def approx_heavy_businesses(reviews: DataFrame, phi: float = 0.005, eps: float =
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """p50, p90, p99 of text length per star value (Greenwald-Khanna sketches
     with rank error about 1/accuracy), with exact counts."""
-    d = distinct_reviews(reviews).where(F.col("stars").isin(*STAR_VALUES)).select("stars", text_length("text").alias("len"))
+    d = distinct_reviews(reviews, ["stars", "text"]).where(F.col("stars").isin(*STAR_VALUES)).select(
+        "stars", text_length("text").alias("len"))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return d.groupBy("stars").agg(F.count(F.lit(1)).alias("n_reviews"), q.alias("_q")).select(
         "stars", "n_reviews", *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
 
 
 def stratified_review_sample(reviews: DataFrame, m: int = 5, seed: int = 42) -> DataFrame:
-    d = distinct_reviews(reviews).where(F.col("business_id").isNotNull())
+    d = distinct_reviews(reviews, ["business_id"]).where(F.col("business_id").isNotNull())
     return sample_per_group(d, "business_id", "review_id", m, seed)
 
 
@@ -90,7 +91,7 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8) -> DataFr
     which keeps the join narrow; two different shingles sharing a hash is
     vanishingly unlikely.
     """
-    d = (nfc_frame(distinct_reviews(reviews).select("review_id", "text"), "text", "_n")
+    d = (nfc_frame(distinct_reviews(reviews, ["text"]), "text", "_n")
          .select("review_id", text_words(F.lower("_n")).alias("_w"))
          .select("review_id", shingles("_w").alias("_sh")))
     members = d.select(F.col("review_id").alias("set_id"), F.explode("_sh").alias("_s")).select(

@@ -11,8 +11,15 @@ from revmine.operators.ranking import global_rank, top_k
 from revmine.sources import tables
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review_id; repeated rows of a review are identical copies."""
+def distinct_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per review_id; repeated rows of a review are identical copies.
+
+    With ``columns``, only review_id and those columns are kept, before the
+    dedup: copies are identical, so deduplicating the narrow rows is exact and
+    the shuffle carries only what the caller needs.
+    """
+    if columns is not None:
+        reviews = reviews.select("review_id", *[c for c in columns if c != "review_id"])
     return distinct_by_key(reviews, "review_id")
 
 
@@ -110,7 +117,7 @@ def business_star_histogram(reviews: DataFrame) -> DataFrame:
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Per star value (null included): count, mean and max text length in code
     points, and how many texts are empty or only white space."""
-    d = distinct_reviews(reviews).select("stars", "text")
+    d = distinct_reviews(reviews, ["stars", "text"]).select("stars", "text")
     length = text_length("text")
     return d.groupBy("stars").agg(
         F.count(F.lit(1)).alias("n_reviews"),
@@ -252,7 +259,7 @@ def review_text_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
 
     from revmine.functions import word_tokens
 
-    d = distinct_reviews(reviews).where(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0))
+    d = distinct_reviews(reviews, ["stars", "text"]).where(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0))
     words = d.select("stars", F.explode(word_tokens("text")).alias("word"))
     counts = words.groupBy("stars", "word").agg(F.count(F.lit(1)).alias("n"))
     per_star = [
