@@ -13,6 +13,7 @@ reads every text whole.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,11 @@ from revmine.llm import words
 from revmine.llm.corpus import read, read_documents, text_or_empty
 
 #: Most documents of each class that the model is trained on.
-SAMPLE = 2500
+SAMPLE = 1000
 #: Words that are tagged as one chain; longer texts are several chains.
 CHAIN = 64
+#: Most chains with toxic words that the field is trained on; the sample's order is random.
+TRAINING_CHAINS = 1500
 #: Bytes of a word's beginning that are features, besides the whole word.
 BEGINNINGS = (5, 6, 7, 8, 10)
 #: Standard errors by which a feature of toxic words must stand out.
@@ -121,7 +124,7 @@ def _toxic_words(slots: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.nd
     every = bad + good
     # likelihood ratio test of "as frequent in toxic documents as anywhere"
     surplus = bad * np.log(np.maximum(bad, 0.5) / np.maximum(every * share, 1e-9)) + good * np.log(np.maximum(good, 0.5) / np.maximum(every * (1 - share), 1e-9))
-    clear = (2 * surplus > CLEAR ** 2) & (bad > 3 * share * every)
+    clear = (2 * surplus > CLEAR ** 2) & (bad * (1 - share) > 3 * good * share)
     clear[0] = False
     return clear[slots].any(1) & (toxic[row] > 0)
 
@@ -192,17 +195,18 @@ def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray) -> Model:
     model = Model(features[:0], np.zeros(0), -3.0, np.ones((2, 2)), np.zeros(0))
     grid = chains(row)
     if labels.any():
-        # every chain with a toxic word, and as many others
+        # chains with a toxic word, and as many others
         marked = np.where(grid >= 0, labels[grid], 0).any(1)
         other = np.flatnonzero(~marked & own[grid[:, 0]])
-        chosen = np.r_[np.flatnonzero(marked), other[::max(1, len(other) // max(200, 2 * marked.sum()))]]
+        marked = np.flatnonzero(marked)[:TRAINING_CHAINS]
+        chosen = np.r_[marked, other[::max(1, len(other) // max(200, len(marked)))]]
         part = grid[chosen]
         spots = part[part >= 0]
         renamed = np.full(len(row) + 1, -1)
         renamed[spots] = np.arange(len(spots))
         used, compact = np.unique(np.r_[0, slots[spots].ravel()], return_inverse=True)
         weights, model.bias, model.moves = _train_chain(compact[1:].reshape(-1, slots.shape[1]), renamed[part], labels[spots])
-        telling = np.abs(weights) > 0.05
+        telling = np.abs(weights) > 0.2
         model.features, model.weights = features[used[telling]], weights[telling]
     p, _ = marginals(model.evidence(found), grid, model.moves)
     x = document_evidence(p, row, len(toxic))
@@ -218,11 +222,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     for label in (0.0, 1.0):
         part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
         chosen = part if chosen is None else chosen.unionByName(part)
-    # at most 2 * SAMPLE rows
-    table = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").toArrow()
-    toxic = table.column("toxic").to_numpy()
-    share = np.array([totals[t] / min(totals[t], SAMPLE) for t in toxic]) if len(toxic) else np.ones(0)
-    return train(table.column("text"), toxic, share)
+    # at most 2 * SAMPLE rows, which one task learns from
+    table = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, _LABELLED.names) for b in batches], _LABELLED).sort_by([("order", "ascending"), ("text", "ascending")])
+        toxic = rows.column("toxic").to_numpy()
+        share = np.array([totals[t] / min(totals[t], SAMPLE) for t in toxic])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(rows.column("text"), toxic, share))])], ["model"])
+
+    found = table.select(F.xxhash64("doc_id").alias("order"), "text", "toxic").repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(found[0]) if found else train(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
+
+
+_LABELLED = pa.schema([("order", pa.int64()), ("text", pa.string()), ("toxic", pa.float64())])
 
 
 def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
