@@ -4,6 +4,7 @@ from revmine.functions.columns import (  # re-exported for callers
     csv_fields,
     md5_bucket,
     nfc,
+    fold_case,
     nfc_frame,
     normalize_city,
     render_itemset,
@@ -19,6 +20,7 @@ __all__ = [
     "csv_fields",
     "md5_bucket",
     "nfc",
+    "fold_case",
     "nfc_frame",
     "normalize_city",
     "render_itemset",

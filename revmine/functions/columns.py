@@ -61,7 +61,14 @@ def normalize_city(city: str | Column) -> Column:
     """Normal form of a city name: NFC, outer white space removed,
     inner runs of white space made one blank, then case-folded."""
     collapsed = F.regexp_replace(nfc(_col(city)), r"(?U)\s+", " ")
-    return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+    return fold_case(F.regexp_replace(collapsed, r"^ | $", ""))
+
+
+def fold_case(text: str | Column) -> Column:
+    """A form that texts share if they differ in case only. Going through upper
+    case makes letters with two small forms agree (Greek final sigma); the
+    German sharp s, whose capital is written SS, becomes ``ss``."""
+    return F.replace(F.lower(F.upper(_col(text))), F.lit("ß"), F.lit("ss"))
 
 
 @F.pandas_udf(T.StringType())
@@ -91,8 +98,8 @@ def nfc(text: str | Column) -> Column:
 
 
 def word_tokens(text: str | Column) -> Column:
-    """Words of a text: lower-cased, maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    """Words of a text: case-folded, maximal runs of Unicode letters and digits."""
+    return F.regexp_extract_all(fold_case(text), F.lit(r"([\p{L}\p{N}]+)"), 1)
 
 
 def trim_payload(payload: str | Column) -> Column:
@@ -107,6 +114,6 @@ def csv_fields(line: str | Column) -> Column:
     a doubled quote inside a quoted field is one quote. Missing fields are null,
     extra fields are ignored.
     """
-    record = F.regexp_replace(_col(line), "\r$", "")
+    record = F.regexp_replace(_col(line), r"\r\z", "")
     return F.from_csv(record, "f1 string, f2 string, f3 string",
                       {"escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"})

@@ -91,18 +91,20 @@ def mine_levels(members: DataFrame, passes, *, chunked: bool, max_size: int | No
         left = occurrences.withColumn("_salt", F.pmod(F.xxhash64("items"), F.col("_fan")).cast("int"))
         right = frequent.select(*g, "basket_id", F.col("item").alias("_next"),
                                 F.explode(F.sequence(F.lit(0), F.col("_fan") - 1)).alias("_salt"))
-        extended = materialize(
+        extended = (
             left.join(right, g + ["basket_id", "_salt"])
             .where(F.col("_next") > F.col("last"))
             .select(*g, "basket_id", F.array_append("items", F.col("_next")).alias("items"),
                     F.col("_next").alias("last"), "_fan")
         )
+        # most extensions fail the threshold: count them first, store only those that pass
         counts = extended.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("n"))
-        level, n_level = keep(counts.where(passes(F.col("n"))))
+        level = materialize(counts.where(passes(F.col("n"))))
+        n_level = level.count()
         if n_level == 0:
             break
         levels.append(level.select(*g, "items", F.lit(k).alias("size"), "n"))
-        occurrences = _semi(extended, level.select(*g, "items"), g + ["items"], n_level, k, broadcast_bytes)
+        occurrences = materialize(_semi(extended, level.select(*g, "items"), g + ["items"], n_level, k, broadcast_bytes))
         # an extension item must belong to some frequent itemset of this level
         surviving = level.select(*g, F.explode("items").alias("item")).distinct()
         frequent = materialize(frequent.join(surviving, g + ["item"], "left_semi"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.functions import nfc_frame, text_length
+from revmine.functions import fold_case, nfc_frame, text_length
 from revmine.operators.similarity import jaccard_join
 from revmine.operators.sketches import heavy_hitters, sample_per_group
 from revmine.plans.statistics import distinct_reviews
@@ -86,13 +86,13 @@ def text_words(text):
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Review pairs whose 3-word shingle sets have Jaccard >= ``threshold``.
 
-    Texts are NFC-normalised and lower-cased, split on white space, and cut
+    Texts are NFC-normalised and case-folded, split on white space, and cut
     into runs of three words. Shingles are compared by their 64-bit hash,
     which keeps the join narrow; two different shingles sharing a hash is
     vanishingly unlikely.
     """
     d = (nfc_frame(distinct_reviews(reviews, ["text"]), "text", "_n")
-         .select("review_id", text_words(F.lower("_n")).alias("_w"))
+         .select("review_id", text_words(fold_case("_n")).alias("_w"))
          .select("review_id", shingles("_w").alias("_sh")))
     members = d.select(F.col("review_id").alias("set_id"), F.explode("_sh").alias("_s")).select(
         "set_id", F.xxhash64("_s").alias("token")).distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmine.operators.components import connected_components
 from revmine.session import materialize
 from revmine.sources import tables
 
@@ -24,28 +25,10 @@ def friend_edges(users: DataFrame) -> DataFrame:
     return raw.join(listed, "dst", "left_semi").select("src", "dst").distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): the smallest node id reachable, by min-label
-    propagation over the undirected edges until no label changes."""
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = materialize(und)
-    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = materialize(new)
-        changed = new.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def friend_graph_components(users: DataFrame) -> DataFrame:
     nodes = users.select(F.col("user_id").alias("node")).distinct()
-    comp = connected_components(nodes, friend_edges(users))
+    linked = connected_components(friend_edges(users)).withColumnRenamed("node", "_node")
+    comp = nodes.join(linked, F.col("node") == F.col("_node"), "left").select("node", F.coalesce("component", "node").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "component_size")
 
@@ -56,7 +39,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     Each round sends rank/outdegree along every edge and sums what each node
     receives; the rank of nodes without out-edges is summed to one number and
-    shared by all nodes. Stops when the total change falls below ``tol``.
+    shared by all nodes. Stops when the total change falls below ``tol``; the
+    change shrinks by ``damping`` each round, so running out of rounds is an error.
     """
     n = nodes.count()
     if n == 0:
@@ -77,8 +61,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank still changes by {delta} after {max_rounds} rounds")
 
 
 def friend_pagerank(users: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -17,7 +17,7 @@ HEADER = "user_id"
 
 def _fields(lines: DataFrame) -> DataFrame:
     return lines.select("source_file", "line_no", "line", csv_fields("line").alias("_f"),
-                        F.col("line").contains(",").alias("_comma"))
+                        F.regexp_replace("line", '"([^"]|"")*"', "").contains(",").alias("_comma"))
 
 
 def _skip_cause() -> Column:

@@ -7,12 +7,11 @@ batches, on redelivered events, or on replays of a batch after a failure:
 
 * appends (typed events, rejects, late events) skip event ids already stored,
   so a replayed batch adds nothing;
-* keyed state (the current version of each review) lives in a Parquet table
-  partitioned by an MD5 bucket of review_id. A batch reads only the buckets
-  it touches (partition pruning), merges its events and overwrites just those
-  buckets (dynamic partition overwrite). Which version wins is decided by
-  (arrived_at, event_id), never by batch order, so a late-arriving older
-  event cannot override a newer one and a replay changes nothing.
+* the reviews table is a table of review versions: each batch appends its
+  deciding event per review, and readers take the version that holds. It is
+  decided by (arrived_at, event_id), never by batch order, so a late-arriving
+  older event cannot override a newer one, and a batch written twice, after a
+  crash or a replay, changes nothing.
 
 The feed is far from arrival order (events thousands of hours apart sit next
 to each other), so closing windows with a watermark would drop real events;
@@ -26,13 +25,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
-from revmine.functions import md5_bucket
 from revmine.sources import feed as feed_source
 from revmine.sources import tables
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
-BUCKETS = 16
 LATENESS_HOURS = 48
 
 
@@ -56,14 +54,25 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
+def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    if not _exists(spark, path, schema):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:  # the table does not exist yet: create it empty
-        writer = spark.createDataFrame([], schema).write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return False
+        raise
+    return True
+
+
+def add_new_events(events: DataFrame, path: str, schema: T.StructType) -> None:
+    """As ``_append_new``, for a table that may not exist yet."""
+    _ensure_table(events.sparkSession, path, schema)
+    _append_new(events, path, schema)
 
 
 def _append_new(batch: DataFrame, path: str, schema: T.StructType, key: str = "event_id") -> None:
@@ -101,65 +110,46 @@ def ingest_feed(spark: SparkSession, source: str, events_path: str, rejects_path
 
 STATE_SCHEMA = T.StructType(
     [f for f in tables.REVIEWS.fields]
-    + [T.StructField("_at", T.TimestampType()), T.StructField("_eid", T.LongType()),
-       T.StructField("_deleted", T.BooleanType()), T.StructField("_bucket", T.IntegerType())])
+    + [T.StructField("_at", T.TimestampType()), T.StructField("_eid", T.LongType()), T.StructField("_deleted", T.BooleanType())])
 
 
 def init_state(base: DataFrame | None, path: str, spark: SparkSession) -> None:
-    """Create the keyed table, from ``base`` reviews (which any event replaces) or empty."""
+    """Create the table of review versions, from ``base`` reviews (which any event
+    replaces) or empty. A table that exists is left as it is, so a stream can go on."""
+    if _exists(spark, path, STATE_SCHEMA):
+        return
     if base is None:
-        _ensure_table(spark, path, STATE_SCHEMA, "_bucket")
+        _ensure_table(spark, path, STATE_SCHEMA)
         return
-    rows = base.select(*REVIEW_COLUMNS, F.lit(None).cast("timestamp").alias("_at"), F.lit(None).cast("bigint").alias("_eid"),
-                       F.lit(False).alias("_deleted"), md5_bucket("review_id", BUCKETS).alias("_bucket"))
-    rows.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+    base.select(*REVIEW_COLUMNS, F.lit(None).cast("timestamp").alias("_at"), F.lit(None).cast("bigint").alias("_eid"),
+                F.lit(False).alias("_deleted")).write.mode("append").parquet(path)
 
 
-def merge_versions(spark: SparkSession, path: str, events: DataFrame, keep: str = "latest",
-                   staging: str | None = None) -> None:
-    """Merge events (typed, with op) into the keyed table at ``path``.
+def merge_versions(spark: SparkSession, path: str, events: DataFrame, keep: str = "latest") -> None:
+    """Add a batch's versions (typed events, with op) to the table at ``path``.
 
-    ``keep='latest'``: the event with the largest (arrived_at, event_id) per
-    review_id wins over the stored version; ``'earliest'``: the smallest wins.
-    Deletes are kept as tombstones so an older event arriving later cannot
-    bring the review back.
+    Only the batch is read: it is reduced to its deciding event per review and
+    appended. :func:`current_reviews` picks the version that holds, so a batch
+    that is written twice, after a crash or a replay, changes nothing. Deletes
+    are versions too, so an older event arriving later cannot bring the review back.
     """
-    order = F.struct("arrived_at", "event_id")
+    _deciding(events.select(*REVIEW_COLUMNS, F.col("arrived_at").alias("_at"), F.col("event_id").alias("_eid"),
+                            (F.col("op") == "delete").alias("_deleted")), keep).write.mode("append").parquet(path)
+
+
+def _deciding(versions: DataFrame, keep: str) -> DataFrame:
+    """Per review the version with the largest (``latest``) or smallest (``earliest``)
+    arrival time and event id; one from an event always beats one without."""
+    fields = [c for c in STATE_SCHEMA.fieldNames() if c not in ("review_id", "_at", "_eid")]
+    from_event = F.col("_at").isNotNull() if keep == "latest" else F.col("_at").isNull()
     pick = F.max if keep == "latest" else F.min
-    fields = [c for c in REVIEW_COLUMNS if c != "review_id"]
-    best = events.groupBy("review_id").agg(pick(F.struct("arrived_at", "event_id", "op", *fields)).alias("_e")).select(
-        "review_id", "_e.*").withColumn("_bucket", md5_bucket("review_id", BUCKETS))
-    best = best.persist()
-    touched = [r[0] for r in best.select("_bucket").distinct().collect()]  # at most BUCKETS values
-    if not touched:
-        best.unpersist()
-        return
-    current = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("_bucket").isin(touched))
-    c = current.alias("c")
-    e = best.alias("e")
-    joined = c.join(e, F.col("c.review_id") == F.col("e.review_id"), "full_outer")
-    stored_key = F.struct(F.col("c._at").alias("arrived_at"), F.col("c._eid").alias("event_id"))
-    event_key = F.struct(F.col("e.arrived_at").alias("arrived_at"), F.col("e.event_id").alias("event_id"))
-    better = event_key > stored_key if keep == "latest" else event_key < stored_key
-    wins = F.col("e.review_id").isNotNull() & (F.col("c.review_id").isNull() | F.col("c._at").isNull() | better)
-    merged = joined.select(
-        *[F.when(wins, F.col(f"e.{col}")).otherwise(F.col(f"c.{col}")).alias(col) for col in REVIEW_COLUMNS],
-        F.when(wins, F.col("e.arrived_at")).otherwise(F.col("c._at")).alias("_at"),
-        F.when(wins, F.col("e.event_id")).otherwise(F.col("c._eid")).alias("_eid"),
-        F.when(wins, F.col("e.op") == "delete").otherwise(F.col("c._deleted")).alias("_deleted"),
-        F.coalesce(F.col("c._bucket"), F.col("e._bucket")).alias("_bucket"),
-    )
-    # the table cannot be overwritten while it is read: stage the touched buckets first
-    stage = staging or f"{path.rstrip('/')}_staging"
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
-    staged = spark.read.schema(STATE_SCHEMA).parquet(stage)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-    best.unpersist()
-
-
-def current_reviews(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(path).where(~F.col("_deleted")).select(*REVIEW_COLUMNS)
+    best = versions.groupBy("review_id").agg(pick(F.struct(from_event.alias("_first"), "_at", "_eid", *fields)).alias("_v"))
+    return best.select("review_id", "_v.*").select(*STATE_SCHEMA.fieldNames())
+
+
+def current_reviews(spark: SparkSession, path: str, keep: str = "latest") -> DataFrame:
+    versions = spark.read.schema(STATE_SCHEMA).parquet(path)
+    return _deciding(versions, keep).where(~F.col("_deleted")).select(*REVIEW_COLUMNS)
 
 
 def upsert_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -200,30 +190,31 @@ def is_late(events: DataFrame) -> DataFrame:
 # --- jobs ----------------------------------------------------------------------------------
 
 def _job_dirs(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run. To go on with a stream later, give its job a folder as ``root``."""
     from revmine.session import work_dir
 
     return work_dir(spark, job)
 
 
-def review_feed_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _job_dirs(spark, "feed_ingest")
+def review_feed_stream_ingest_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or _job_dirs(spark, "feed_ingest")
     ingest_feed(spark, feed_source_of(data_dir), f"{root}/events", f"{root}/rejects", f"{root}/checkpoint")
     return spark.read.schema(feed_source.EVENT_SCHEMA).parquet(f"{root}/events")
 
 
-def review_feed_stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_feed_stream_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     from revmine.plans.statistics import distinct_reviews
 
-    root = _job_dirs(spark, "feed_upsert")
+    root = root or _job_dirs(spark, "feed_upsert")
     base = distinct_reviews(tables.reviews(spark, data_dir))
     upsert_stream(spark, feed_source_of(data_dir), f"{root}/reviews", f"{root}/checkpoint", base=base)
     return current_reviews(spark, f"{root}/reviews")
 
 
-def business_rating_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_rating_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running count and mean rating per business: each review's latest
     version counts, deletes remove it, an edit to another business moves it."""
-    root = _job_dirs(spark, "business_rating")
+    root = root or _job_dirs(spark, "business_rating")
     upsert_stream(spark, feed_source_of(data_dir), f"{root}/state", f"{root}/checkpoint")
     current = current_reviews(spark, f"{root}/state").where(F.col("business_id").isNotNull())
     return current.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
@@ -232,16 +223,16 @@ def business_rating_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_assignment_ranking(spark: SparkSession, state: str, k: int) -> DataFrame:
     from revmine.operators.ranking import top_k
 
-    counts = current_reviews(spark, state).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    counts = current_reviews(spark, state, "earliest").groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     ranked = top_k(counts, [F.desc("n_reviews"), F.asc("business_id")], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "business_id", "n_reviews")
 
 
-def streaming_top_businesses_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def streaming_top_businesses_job(spark: SparkSession, data_dir: str, k: int = 10, root: str | None = None) -> DataFrame:
     """Live top-k businesses by new reviews: each review counts for the
     business of its earliest upsert; the ranking table is rewritten after
     every batch."""
-    root = _job_dirs(spark, "top_businesses")
+    root = root or _job_dirs(spark, "top_businesses")
     state, ranking = f"{root}/state", f"{root}/ranking"
 
     def refresh() -> None:
@@ -253,23 +244,24 @@ def streaming_top_businesses_job(spark: SparkSession, data_dir: str, k: int = 10
     return _first_assignment_ranking(spark, state, k)
 
 
-def daily_business_reviews_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_business_reviews_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """New reviews per business and day. Events arriving more than 48 hours
     after their review time go to a late-events table; each review counts
     once, for its earliest on-time event."""
-    root = _job_dirs(spark, "daily_reviews")
+    root = root or _job_dirs(spark, "daily_reviews")
     state, late_path = f"{root}/state", f"{root}/late"
     _ensure_table(spark, late_path, feed_source.EVENT_SCHEMA)
 
     def on_time(events: DataFrame) -> DataFrame:
         e = events.where((F.col("op") == "upsert") & F.col("business_id").isNotNull()).withColumn("_rt", review_time())
-        e = is_late(e.where(F.col("_rt").isNotNull())).persist()
+        e = is_late(e.where(F.col("_rt").isNotNull()))
         _append_new(e.where("_late").select(*feed_source.EVENT_SCHEMA.fieldNames()), late_path, feed_source.EVENT_SCHEMA)
         return e.where(~F.col("_late")).drop("_rt", "_late")
 
     upsert_stream(spark, feed_source_of(data_dir), state, f"{root}/checkpoint", keep="earliest", select_events=on_time)
-    cur = current_reviews(spark, state)
-    return cur.groupBy("business_id", F.to_date(review_time()).alias("day")).agg(
+    cur = current_reviews(spark, state, "earliest")
+    # the day as written, which is UTC, whatever the session's time zone
+    return cur.groupBy("business_id", F.substring("date", 1, 10).cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
 
 
@@ -285,10 +277,10 @@ def hourly_arrivals(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull() & (F.coalesce(op, F.lit("upsert")) == "upsert")).alias("n_upserts"))
 
 
-def feed_arrivals_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_arrivals_hourly_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly feed monitor as a streaming aggregate: event ids are deduplicated
     in the state store, each batch rewrites the hourly table (complete mode)."""
-    root = _job_dirs(spark, "arrivals_hourly")
+    root = root or _job_dirs(spark, "arrivals_hourly")
     out = f"{root}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

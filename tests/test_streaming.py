@@ -72,3 +72,18 @@ def test_review_time_and_lateness():
     df = spark.createDataFrame([("2021-06-01T10:00:00Z",), ("2021-06-01 10:00:00",), ("junk",), (None,)], "date string")
     got = [r[0] for r in df.select(F.unix_seconds(streams.review_time())).collect()]
     assert got == [1622541600, 1622541600, None, None]
+
+
+def test_upsert_goes_on_after_a_stop_and_replays_change_nothing(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    source = write_feed_files(spark, folder, [EVENTS[:3]])
+    table, checkpoint = os.path.join(scratch, "reviews"), os.path.join(scratch, "ckpt")
+    base = spark.createDataFrame([("r1", "old"), ("r8", "b8")], "review_id string, business_id string")
+    for column, kind in (("user_id", "string"), ("stars", "double"), ("useful", "long"), ("funny", "long"), ("cool", "long"), ("text", "string"), ("date", "string")):
+        base = base.withColumn(column, F.lit(None).cast(kind))
+    streams.upsert_stream(spark, source, table, checkpoint, base=base)
+    spark.createDataFrame(EVENTS[3:], tables.REVIEW_FEED).coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    streams.upsert_stream(spark, source, table, checkpoint, base=base)
+    streams.upsert_stream(spark, source, table, os.path.join(scratch, "lost-checkpoint"), base=base)
+    got = {r.review_id: r.business_id for r in streams.current_reviews(spark, table).collect()}
+    assert got == {"r1": "b2", "r3": "b2", "r8": "b8"}
