@@ -30,3 +30,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     Rows that agree in both are the same document twice and get the same result.
     """
     return docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_hash": F.xxhash64(text_or_empty())})
+
+
+def own_columns(docs: DataFrame) -> list[str]:
+    """The columns of ``docs``, without any whose name the row key takes."""
+    return [c for c in docs.columns if c not in ROW_KEY]

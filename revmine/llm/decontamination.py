@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm import words
-from revmine.llm.corpus import ROW_KEY, read, read_documents, text_or_empty, with_row_key
+from revmine.llm.corpus import ROW_KEY, own_columns, read, read_documents, text_or_empty, with_row_key
 
 SEED_WORDS = 4
 ITEMS = 20_000
@@ -191,7 +191,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a test item."""
     leaks = leaked_items(docs, benchmark, least).select(*ROW_KEY).distinct()
-    return with_row_key(docs).join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
+    return with_row_key(docs).join(leaks, ROW_KEY, "left_anti").select(*own_columns(docs))
 
 
 def leaked_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,13 @@ def template(line: Column) -> Column:
     """The leaf that a line reaches; null for a line without words."""
     words = F.filter(F.split(line, r"\s+"), lambda w: w != "")
     field = lambda w: F.when(w.rlike("[0-9]"), F.lit("*")).otherwise(w)
-    leaf = lambda w: F.when(F.size(w) > 0, F.xxhash64(
-        F.size(w), *(field(F.get(w, F.lit(i))) for i in range(LEADING)), *(field(F.get(w, F.size(w) - i)) for i in range(1, CLOSING + 1))))
+
+    def leaf(w: Column) -> Column:
+        ends = [*(F.get(w, F.lit(i)) for i in range(LEADING)), *(F.get(w, F.size(w) - i) for i in range(1, CLOSING + 1))]
+        # a line of numbers only has no fixed words: it is its own template
+        fixed = F.coalesce(*(F.when(~e.rlike("[0-9]"), F.lit(True)) for e in ends))
+        return F.when(F.size(w) > 0, F.when(fixed, F.xxhash64(F.size(w), *map(field, ends))).otherwise(F.xxhash64(w)))
+
     return F.get(F.transform(F.array(words), leaf), F.lit(0))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmine.llm.corpus import ROW_KEY, read_documents, text_or_empty, with_row_key
+from revmine.llm.corpus import ROW_KEY, own_columns, read_documents, text_or_empty, with_row_key
 from revmine.session import materialize
 
 #: Weights of the sources, in order, repeating.
@@ -29,7 +29,9 @@ LARGE = 200
 #: Documents that are rounded along one sorted list.
 LIST = 10_000
 
-_SAME = F.col("source").eqNullSafe(F.col("_source"))
+
+def _same() -> Column:
+    return F.col("source").eqNullSafe(F.col("_source"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -69,9 +71,9 @@ def multipliers(sizes: DataFrame, targets: DataFrame, close: float = 1e-6) -> Da
         tilt = F.col("multiplier") * F.col("size") / unit
         rate = _rate(tilt)
         words = F.col("n") * F.col("size")
-        sums = shape.join(state.where("not full").select(F.col("source").alias("_source"), "multiplier", "source_size", "documents"), _SAME).groupBy("source").agg(
+        sums = shape.join(state.where("not full").select(F.col("source").alias("_source"), "multiplier", "source_size", "documents"), _same()).groupBy("source").agg(
             F.sum(words * rate).alias("taken"), F.sum(words * rate * (1 - rate / MOST) * F.col("size") / unit).alias("slope")).withColumnRenamed("source", "_source")
-        moved = state.join(sums, _SAME, "left").drop("_source")
+        moved = state.join(sums, _same(), "left").drop("_source")
         over = F.col("taken") - F.col("target")
         moved = moved.withColumns({"low": F.when(over < 0, F.col("multiplier")).otherwise(F.col("low")), "high": F.when(over > 0, F.col("multiplier")).otherwise(F.col("high"))})
         newton = F.col("multiplier") - over / F.greatest("slope", F.lit(1e-12))
@@ -95,7 +97,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     sizes = materialize(with_row_key(docs).select(*ROW_KEY, F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
     solved = multipliers(sizes, source_targets(sizes, weights))
     tilt = F.col("multiplier") * F.col("size") * F.col("documents") / F.greatest("source_size", F.lit(1))
-    rated = sizes.join(solved.withColumnRenamed("source", "_source"), _SAME).drop("_source").withColumn("rate", F.when(F.col("full"), F.lit(float(MOST))).otherwise(_rate(tilt)))
+    rated = sizes.join(solved.withColumnRenamed("source", "_source"), _same()).drop("_source").withColumn("rate", F.when(F.col("full"), F.lit(float(MOST))).otherwise(_rate(tilt)))
     large = F.col("size") * LARGE > F.col("source_size")
 
     lists = F.pmod(F.xxhash64(*ROW_KEY), F.ceil(F.col("documents") / LIST))
@@ -108,7 +110,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     # at most LARGE documents of each source meet here
     left = small.groupBy("source").agg(F.sum(F.col("size") * (F.col("rate") - F.col("copies"))).alias("left")).withColumnRenamed("source", "_source")
     item = F.struct("size", *ROW_KEY, "doc_id", "source_size", "target", "rate")
-    big = rated.where(large).groupBy("source").agg(F.sort_array(F.collect_list(item), asc=False).alias("items")).join(left, _SAME, "left").drop("_source")
+    big = rated.where(large).groupBy("source").agg(F.sort_array(F.collect_list(item), asc=False).alias("items")).join(left, _same(), "left").drop("_source")
     rounded = F.expr(f"""aggregate(items, named_struct('left', coalesce(left, 0D), 'copies', array_repeat(0, 0)), (s, d) -> named_struct(
         'left', s.left + d.size * (d.rate - least({MOST}, greatest(0, cast(round(d.rate + s.left / d.size) as int)))),
         'copies', concat(s.copies, array(least({MOST}, greatest(0, cast(round(d.rate + s.left / d.size) as int)))))), s -> s.copies)""")
@@ -124,7 +126,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     keyed = with_row_key(docs).join(copies.where("_copies > 0"), ROW_KEY)
     turn = F.when(F.col("_rows") == 1, F.lit(0)).otherwise(F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("n_chars")) - 1)
     own = F.floor((turn + 1) * F.col("_copies") / F.col("_rows")) - F.floor(turn * F.col("_copies") / F.col("_rows"))
-    return keyed.withColumn("_own", own).where("_own > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_own").cast("int"))).alias("copy"))
+    return keyed.withColumn("_own", own).where("_own > 0").select(*own_columns(docs), F.explode(F.sequence(F.lit(1), F.col("_own").cast("int"))).alias("copy"))
 
 
 def mix_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm import words
-from revmine.llm.corpus import ROW_KEY, read_documents, with_row_key
+from revmine.llm.corpus import ROW_KEY, own_columns, read_documents, with_row_key
 from revmine.operators.components import connected_components
 from revmine.session import materialize
 
@@ -263,7 +263,7 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     firsts = near_duplicate_groups(docs, n, percent).where("doc_id <=> component_id").select(*ROW_KEY).distinct()
     kept = with_row_key(docs).join(firsts, ROW_KEY)
-    return kept.dropDuplicates(ROW_KEY).select(*docs.columns)
+    return kept.dropDuplicates(ROW_KEY).select(*own_columns(docs))
 
 
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
