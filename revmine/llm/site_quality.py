@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from revmine.llm import words
 from revmine.llm.corpus import read, read_documents, text_or_empty
 from revmine.llm.toxicity import fit_logistic
+from revmine.session import materialize
 
 #: Most labelled documents that the text model is trained on.
 SAMPLE = 8000
@@ -98,7 +99,8 @@ def _shrunk(groups: DataFrame, above: Column, name: str) -> DataFrame:
 
 def site_rates(scored: DataFrame) -> DataFrame:
     """(source, lang, prior, rate): each section's shrunk rate of good text, and that of the corpus."""
-    sections = scored.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("n"), F.sum("text_score").alias("total"))
+    # read several times below: one row for each section, instead of all texts again
+    sections = materialize(scored.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("n"), F.sum("text_score").alias("total")))
     whole = sections.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).first()
     prior = min(max((whole["total"] or 0.5) / (whole["n"] or 1), 1e-4), 1 - 1e-4)
     sites = _shrunk(sections.groupBy("source").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), F.lit(prior), "site_rate")
