@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm.corpus import DOCUMENT_COLUMNS, ROW_KEY, read_documents, text_or_empty, with_row_key
+from revmine.session import materialize
 
 #: Words that lead and close a template.
 LEADING, CLOSING = 3, 2
@@ -63,7 +64,8 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     stay where they are. Columns besides those of a documents table are left out.
     """
     keyed = with_row_key(docs.select(*DOCUMENT_COLUMNS))
-    lines = template_lines(keyed)
+    # read twice below: a few numbers for each line, instead of parsing all texts again
+    lines = materialize(template_lines(keyed))
     gone = lines.join(boilerplate(lines), "template").groupBy(*ROW_KEY).agg(F.collect_set("line").alias("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n"))
