@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from revmine.session import materialize
 
 
+#: Slices of the members of one set that are equally frequent.
+SLICES = 64
+
+
 def jaccard_join(members: DataFrame, threshold: float, min_overlap: int = 1,
                  min_size: int = 1) -> DataFrame:
     """Pairs of sets (``set_a < set_b``) with Jaccard >= ``threshold`` and at
@@ -30,8 +34,14 @@ def jaccard_join(members: DataFrame, threshold: float, min_overlap: int = 1,
     sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= max(min_size, min_overlap))
     m = members.join(sizes, "set_id")
     freq = m.groupBy("token").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = m.join(freq, "token").withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("set_id").orderBy("_f", "token")))
+    # a set's order is numbered slice by slice, so that a very large set is spread over tasks
+    ordered = m.join(freq, "token").withColumn("_slice", F.pmod(F.xxhash64("token"), F.lit(SLICES)))
+    part = ["set_id", "_f", "_slice"]
+    earlier = Window.partitionBy("set_id").orderBy("_f", "_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = ordered.groupBy(*part).agg(F.count(F.lit(1)).alias("_size")).select(
+        *part, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    ranked = ordered.join(slices, part).withColumn(
+        "_pos", F.col("_before") + F.row_number().over(Window.partitionBy(*part).orderBy("token")))
     need = F.greatest(F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-9)), F.lit(min_overlap))
     prefix = ranked.where(F.col("_pos") <= F.col("_n") - need + 1).select("set_id", "token", "_n")
     a = prefix.select(F.col("set_id").alias("set_a"), "token", F.col("_n").alias("_na"))

@@ -44,6 +44,17 @@ def _type_of(path: str) -> Column:
     return F.schema_of_variant(_get(path))
 
 
+def _last_of_each_key(text: Column) -> Column:
+    """An object that repeats keys, which VARIANT refuses, with the last value of each; null for other text."""
+    fields = F.map_entries(F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+
+    def last(found: Column) -> Column:
+        return F.filter(found, lambda f, i: ~F.exists(F.slice(found, i + 2, F.size(found)), lambda g: g["key"] == f["key"]))
+
+    once = F.get(F.transform(F.array(fields), last), F.lit(0))
+    return F.when(text.startswith("{"), F.to_variant_object(F.map_from_entries(once)))
+
+
 def classify(feed: DataFrame) -> DataFrame:
     """One row per distinct event_id with the parsed payload ``_v`` and
     ``reason`` (null when the payload is usable).
@@ -56,7 +67,7 @@ def classify(feed: DataFrame) -> DataFrame:
     trimmed = trim_payload("payload")
     one_value = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
     parsed = events.withColumn("_t", trimmed).withColumn(
-        "_v", F.when(one_value, F.try_parse_json(F.col("_t"))))
+        "_v", F.when(one_value, F.coalesce(F.try_parse_json(F.col("_t")), _last_of_each_key(F.col("_t")))))
     op_present = _get("op").isNotNull()
     op_ok = (_type_of("op") == "STRING") & _get("op", "string").isin("upsert", "delete")
     rid_ok = (_type_of("review_id") == "STRING") & (F.coalesce(_get("review_id", "string"), F.lit("")) != "")

@@ -7,7 +7,7 @@ same, including headers repeated inside files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmine.functions import csv_fields
@@ -55,10 +55,17 @@ def reject_counts(lines: DataFrame) -> DataFrame:
 
 def read_pair_csv(spark, path: str) -> DataFrame:
     """Read exported pair CSV files (any number) as raw lines, keeping the file
-    name and the 1-based line number, ready for :func:`parse_pair_lines`."""
-    from pyspark.sql import Window
+    name and the 1-based line number, ready for :func:`parse_pair_lines`.
 
-    raw = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"),
-                                       F.monotonically_increasing_id().alias("_order"))
-    w = Window.partitionBy("source_file").orderBy("_order")
-    return raw.select("source_file", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    Lines are numbered within each block of a file that Spark reads as one split,
+    after the lines of the blocks before it, so no task holds a whole file.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_order"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_lines")).select(
+        "source_file", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("_order"))
+    return lines.join(blocks, ["source_file", "_block"]).select(
+        "source_file", (F.col("_before") + within).cast("bigint").alias("line_no"), "line")

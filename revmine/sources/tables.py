@@ -1,15 +1,19 @@
 """Explicit schemas and readers for the review tables.
 
-Tables are read by name from a folder holding ``<name>.parquet``. Reading
-with a declared schema keeps jobs independent of schema inference and lets
+Tables are read by name from a folder holding ``<name>.parquet``, or, as
+exported, ``<name>.json`` (JSON Lines) and ``pair_lines.csv``. Reading with a declared schema keeps jobs independent of schema inference and lets
 Catalyst prune columns and push filters into the Parquet scan.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from revmine.sources.jsonl import read_json_fields
+from revmine.sources.pairs import read_pair_csv
+
 REVIEWS = T.StructType([
     T.StructField("review_id", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -102,11 +106,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
+    """Read one table of ``data_dir`` with its declared schema, from Parquet or else from its exported form."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    try:
+        return reader.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in SCHEMAS:
+            raise
+        exported = f"{data_dir.rstrip('/')}/{name}"
+        if name == "pair_lines":
+            return read_pair_csv(spark, f"{exported}.csv")
+        return read_json_fields(spark, f"{exported}.json", SCHEMAS[name])
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,16 +125,22 @@ def init_state(base: DataFrame | None, path: str, spark: SparkSession) -> None:
                 F.lit(False).alias("_deleted")).write.mode("append").parquet(path)
 
 
-def merge_versions(spark: SparkSession, path: str, events: DataFrame, keep: str = "latest") -> None:
+def merge_versions(spark: SparkSession, path: str, events: DataFrame, keep: str = "latest",
+                   skip_stored: bool = False) -> None:
     """Add a batch's versions (typed events, with op) to the table at ``path``.
 
     Only the batch is read: it is reduced to its deciding event per review and
     appended. :func:`current_reviews` picks the version that holds, so a batch
     that is written twice, after a crash or a replay, changes nothing. Deletes
     are versions too, so an older event arriving later cannot bring the review back.
+    With ``skip_stored``, the stored event ids are read too, and a repeated batch adds no rows.
     """
-    _deciding(events.select(*REVIEW_COLUMNS, F.col("arrived_at").alias("_at"), F.col("event_id").alias("_eid"),
-                            (F.col("op") == "delete").alias("_deleted")), keep).write.mode("append").parquet(path)
+    new = _deciding(events.select(*REVIEW_COLUMNS, F.col("arrived_at").alias("_at"), F.col("event_id").alias("_eid"),
+                            (F.col("op") == "delete").alias("_deleted")), keep)
+    if skip_stored:
+        stored = spark.read.schema(STATE_SCHEMA).parquet(path).select("_eid")
+        new = new.join(stored, "_eid", "left_anti").select(*STATE_SCHEMA.fieldNames())
+    new.write.mode("append").parquet(path)
 
 
 def _deciding(versions: DataFrame, keep: str) -> DataFrame:
