@@ -1,13 +1,13 @@
 """Finds test questions that leaked into training documents, edited copies included.
 
-1. Every test item gives word n-gram seeds. A first pass counts the documents
-   that hold each seed; an item keeps its rarest ones, so common phrases start
-   no comparison.
-2. A second pass joins documents to items by seed and aligns the words around
-   each seed with the item (Smith-Waterman). The score is the share of the
-   item's words that the passage repeats in order, less its edits.
-
-Both passes read the texts where they lie; no text is shuffled. Items are handled
+1. Every run of ``SEED_WORDS`` words of a test item is a seed. Edits break many
+   seeds of a copy, and no one knows which, so an item keeps them all.
+2. Documents meet items by seed. Where the words around a seed include too few of
+   the item's to reach the least score, as with common phrases, it ends there.
+3. The other passages are aligned with the item (Smith-Waterman). The score is the
+   share of the item's words that the passage repeats in order, less its edits.
+
+The texts are read once, where they lie; no text is shuffled. Items are handled
 ``ITEMS`` at a time, which bounds what each task holds.
 """
 
@@ -71,6 +71,7 @@ class Items:
         self.ids = ids
         h, row, _, _ = word_sequence(data[at[0]:at[-1]], at - at[0])
         self.words = np.split(h, np.searchsorted(row, np.arange(1, len(ids))))
+        self.counts = [np.unique(own, return_counts=True) for own in self.words]
         seeds, place = [], []
         for i, own in enumerate(self.words):
             n = min(SEED_WORDS, len(own))
@@ -80,21 +81,14 @@ class Items:
                 place.append(np.column_stack([np.full(len(found), i), np.arange(len(found)), np.full(len(found), n)]))
         self.seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         self.places = np.concatenate(place) if place else np.zeros((0, 3), np.int64)
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.places = self.seeds[order], self.places[order]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keeps each item's seeds that are in no more documents than its median seed."""
-        n = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        keep = np.zeros(len(n), bool)
-        order = np.argsort(self.places[:, 0], kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(self.places[order, 0])) + 1):
-            if len(own):
-                keep[own] = n[own] <= np.median(n[own])
-        self.seeds, self.places = self.seeds[keep], self.places[keep]
+    def shared(self, item: int, passage: np.ndarray) -> int:
+        """How many words of an item the passage has, in any order: no alignment matches more."""
+        known, counts = self.counts[item]
+        place = np.minimum(np.searchsorted(known, passage), len(known) - 1)
+        return int(np.minimum(np.bincount(place[known[place] == passage], minlength=len(known)), counts).sum())
 
     def hits(self, h: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word index, seed index) of every seed in a sequence of words."""
@@ -115,23 +109,6 @@ class Items:
         return (np.concatenate(at), np.concatenate(seed)) if at else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each seed stands; at most one entry for each seed of ``items``."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for first, end, data, at in words.slices(batch.column("text")):
-                h, row, _, _ = word_sequence(data, at)
-                spots, seed = items.hits(h, row)
-                total += np.bincount(np.unique(seed * (end - first) + row[spots]) // (end - first), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(items.seeds[seen].view(np.int64)), pa.array(total[seen])], ["seed", "n"])
-
-    counted = docs.select("text").mapInArrow(scan, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counted.collect()}
-
-
 def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,18 +117,20 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 spots, seed = items.hits(h, row)
                 bounds = np.searchsorted(row, np.arange(end - first + 1))
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                done: dict[tuple[int, int], int] = {}
-                for spot, s in zip(spots.tolist(), seed.tolist()):
-                    item, offset, _ = items.places[s].tolist()
-                    own, doc = items.words[item], int(row[spot])
-                    if spot < done.get((doc, item), -1):
-                        continue  # inside a passage that has been aligned
-                    low = max(int(bounds[doc]), spot - offset - len(own) // 2 - 2)
-                    high = min(int(bounds[doc + 1]), spot - offset + len(own) + len(own) // 2 + 2)
+                # seeds that lay an item over the same words of a text ask for the same alignment
+                laid = np.unique(np.column_stack([row[spots], items.places[seed, 0], spots - items.places[seed, 1]]), axis=0)
+                for doc, item, begin in laid.tolist():
+                    own, known = items.words[item], best.get((doc, item), (0,))[0]
+                    if known == 1:
+                        continue
+                    # a passage with more words between the item's scores less than ``least``
+                    added = int(_MATCH * (1 - least) * len(own)) + 1
+                    low, high = max(int(bounds[doc]), begin - added), min(int(bounds[doc + 1]), begin + len(own) + added)
+                    if items.shared(item, h[low:high]) < least * len(own):
+                        continue
                     points, a, b = align(own, h[low:high])
                     score = points / (_MATCH * len(own))
-                    done[doc, item] = max(spot + 1, low + b)
-                    if score >= least and score > best.get((doc, item), (0,))[0]:
+                    if score >= least and score > known:
                         best[doc, item] = score, low + a, low + b
                 if not best:
                     continue
@@ -182,7 +161,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
         table = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
         items = Items(table.column("item_id").to_pylist(), table.column("text"))
         if blocks == 1 or len(items.seeds):
-            items.keep_rare(_seed_counts(keyed, items) if len(items.seeds) else {})
             part = _passages(keyed, items, least)
             found = part if found is None else found.unionByName(part)
     return found

@@ -120,6 +120,22 @@ def test_leaks_are_found_though_edited(spark, docs):
     assert decontamination.without_leaks(docs, tests).where("doc_id < 4").count() == 0
 
 
+@pytest.mark.parametrize("percent", [10, 15, 20, 25])
+def test_single_copies_are_found_with_many_words_replaced(spark, percent):
+    numbers = random.Random(percent)
+    items = [words(40, 1000 + i) for i in range(60)]
+    copies = [[f"new{k}" if numbers.random() < percent / 100 else w for k, w in enumerate(item)] for item in items]
+    texts = [" ".join([*words(30, 2000 + i), *copy, *words(30, 3000 + i)]) for i, copy in enumerate(copies)]
+    # half of the items also stand somewhere unchanged, which makes the seeds that a copy keeps the more frequent ones
+    rows = [*enumerate(texts), *((100 + i, " ".join(item)) for i, item in enumerate(items[::2]))]
+    tests = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), tests).collect()}
+    # two points for a kept word and one less for a replaced one, over the best stretch; half of all points are enough
+    points = [[2 if a == b else -1 for a, b in zip(item, copy)] for item, copy in zip(items, copies)]
+    best = [max(sum(p[a:b]) for a in range(40) for b in range(a + 1, 41)) for p in points]
+    assert found == {(i, i) for i, n in enumerate(best) if n >= 40} | {(100 + i, 2 * i) for i in range(30)}
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     notice = "Posted on 2021-03-04 by the editors"
     rows = [(i, " ".join(words(60, 100 + i)) + f"\n{notice.replace('04', str(10 + i))}\n" + " ".join(words(30, 200 + i))) for i in range(8)]
