@@ -4,9 +4,10 @@ Lines are parsed like log messages, by a tree of fixed depth: the number of word
 then the leading words, then the closing ones. Words with digits, and all words
 between the ends, are variable fields. What reaches the same leaf is one template.
 
-A template is boilerplate if it recurs in documents that have little else in
-common. Copies of one document also share their lines, so documents are told
-apart by two min-hashes of their words: copies mostly agree in them, others don't.
+A template is boilerplate if some documents that hold it are unrelated to each
+other, however many more hold it. Copies of one document also share their lines,
+so each text has a sketch, the smallest hashes of its runs of words: copies have
+most of them in common, even if edited, and other texts hardly any.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from revmine.session import materialize
 
 #: Words that lead and close a template.
 LEADING, CLOSING = 3, 2
-#: Unrelated documents that make a template boilerplate, and their least share of all its documents.
-LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.5
+#: Unrelated documents that make a template boilerplate.
+LEAST_DOCUMENTS = 4
+#: Words in a run, and hashes in a sketch; two texts are related if they share half of a sketch.
+RUN, SKETCH = 5, 32
+#: Sketches that are compared in one group; a common template's documents are spread over many.
+GROUP = 1000
 
 
 def template(line: Column) -> Column:
@@ -37,24 +42,36 @@ def template(line: Column) -> Column:
     return F.get(F.transform(F.array(words), leaf), F.lit(0))
 
 
-def _kin(text: Column) -> Column:
-    """Two min-hashes of a text's words in one number."""
-    words = F.split(text, r"\s+")
-    return F.get(F.transform(F.array(words), lambda w: F.xxhash64(F.array_min(F.transform(w, lambda x: F.xxhash64(x))), F.array_min(F.transform(w, lambda x: F.hash(x))))), F.lit(0))
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's runs of words."""
+    runs = lambda words: F.transform(words, lambda w, i: F.hash(w, *(F.get(words, i + k) for k in range(1, RUN))))
+    return F.get(F.transform(F.array(F.split(text, r"\s+")), lambda words: F.slice(F.sort_array(F.array_distinct(runs(words))), 1, SKETCH)), F.lit(0))
+
+
+def _unrelated(sketches: Column) -> Column:
+    """Sketches of which no two are related, ``LEAST_DOCUMENTS`` at most; each of the others is related to one if there are fewer."""
+    related = lambda a, b: 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
+    return F.aggregate(F.sort_array(sketches), F.array().cast("array<array<int>>"), lambda kept, s: F.when(
+        (F.size(kept) >= LEAST_DOCUMENTS) | F.exists(kept, lambda k: related(k, s)), kept).otherwise(F.concat(kept, F.array(s))))
 
 
 def template_lines(docs: DataFrame) -> DataFrame:
-    """(``_id``, ``_hash``, kin, line, template) for each line with words; ``docs`` has row keys."""
+    """(``_id``, ``_hash``, line, template) for each line with words; ``docs`` has row keys."""
     # the text itself must not be carried along with each of its lines
-    parsed = docs.select(*ROW_KEY, _kin(text_or_empty()).alias("kin"), F.transform(F.split(text_or_empty(), "\n"), template).alias("templates"))
-    return parsed.select(*ROW_KEY, "kin", F.posexplode("templates").alias("line", "template")).where("template is not null")
+    parsed = docs.select(*ROW_KEY, F.transform(F.split(text_or_empty(), "\n"), template).alias("templates"))
+    return parsed.select(*ROW_KEY, F.posexplode("templates").alias("line", "template")).where("template is not null")
 
 
-def boilerplate(lines: DataFrame) -> DataFrame:
-    """The templates that recur in unrelated documents."""
-    documents = lines.groupBy("template", "kin", "_hash").agg(F.lit(1).alias("one")).groupBy("template", "kin").agg(F.count(F.lit(1)).alias("documents"))
-    spread = documents.groupBy("template").agg(F.count(F.lit(1)).alias("unrelated"), F.sum("documents").alias("documents"))
-    return spread.where((F.col("unrelated") >= LEAST_DOCUMENTS) & (F.col("unrelated") >= LEAST_SHARE * F.col("documents"))).select("template")
+def boilerplate(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The templates of ``lines`` that recur in unrelated documents."""
+    texts = lines.select("template", "_hash").distinct()
+    recurring = texts.groupBy("template").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= LEAST_DOCUMENTS)
+    sketches = docs.select("_hash", _sketch(text_or_empty()).alias("sketch")).dropDuplicates(["_hash"])
+    held = texts.join(recurring, "template").join(sketches, "_hash")
+    part = F.pmod("_hash", F.ceil(F.col("texts") / F.lit(GROUP))).alias("part")
+    parts = held.groupBy("template", part).agg(_unrelated(F.collect_list("sketch")).alias("sketches"))
+    return parts.groupBy("template").agg(_unrelated(F.flatten(F.collect_list("sketches"))).alias("sketches")).where(
+        F.size("sketches") >= LEAST_DOCUMENTS).select("template")
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
@@ -66,7 +83,7 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     keyed = with_row_key(docs.select(*DOCUMENT_COLUMNS))
     # read twice below: a few numbers for each line, instead of parsing all texts again
     lines = materialize(template_lines(keyed))
-    gone = lines.join(boilerplate(lines), "template").groupBy(*ROW_KEY).agg(F.collect_set("line").alias("gone"))
+    gone = lines.join(boilerplate(keyed, lines), "template").groupBy(*ROW_KEY).agg(F.collect_set("line").alias("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n"))
     return keyed.join(gone, ROW_KEY, "left").withColumn("text", kept).select(

@@ -148,6 +148,19 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert found[90].text == "" and found[91].text is None and len(found) == 18
 
 
+def test_no_number_of_sharers_saves_a_boilerplate_line(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "GROUP", 40)
+    common, notice, own = "the of and to in a is that it for on with".split(), "All rights reserved by the town library", "A line that only the copies have"
+    # texts with the same frequent words, and one text with many edited copies that hold the notice too
+    unrelated = [" ".join(w for pair in zip(words(60, 5000 + i), random.Random(i).choices(common, k=60)) for w in pair) for i in range(150)]
+    base = words(200, 4999)
+    copies = [" ".join([*base[:i], f"edit{i}", *base[i + 1:]]) + f"\n{own}" for i in range(200)]
+    docs = spark.createDataFrame([(i, f"{text}\n{notice}") for i, text in enumerate(unrelated + copies)], "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(0).cast("long")})
+    found = {r.doc_id: r.text for r in line_templates.without_boilerplate(docs).collect()}
+    assert found == dict(enumerate(unrelated + copies))
+
+
 def test_mix_reaches_its_targets(spark):
     numbers = random.Random(9)
     rows = [(i, " ".join(["w"] * min(3000, int(numbers.paretovariate(1.2) * 20))), "a" if i % 3 else numbers.choice(["b", "c", None])) for i in range(1500)]
