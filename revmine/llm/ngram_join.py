@@ -14,8 +14,8 @@ threshold; linked documents form groups. The work is split in three steps:
 
 A block larger than ``CHUNK`` sets is searched in chunks; then one set of each
 chunk's groups meets the others', and what is still apart is searched against
-every chunk. So one huge family of near copies is spread over many tasks and
-still loses no link.
+every chunk, in slices of the same size. So a huge block, of near copies or of
+texts that are only half alike, is spread over many tasks and loses no link.
 """
 
 from __future__ import annotations
@@ -221,10 +221,15 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             links = materialize(links.unionByName(_search(asked, percent)))
             continue
         sizes = known.groupBy("block", "team").agg(F.count(F.lit(1)).alias("size"))
-        largest = sizes.groupBy("block").agg(F.max(F.struct("size", "team")).alias("top")).select("block", F.col("top.team").alias("top"))
-        known = known.join(largest, "block")
-        asks = known.where("team != top").select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "set_id", "team", F.lit(True).alias("asks"), "shingles")
-        rest = known.select("block", "chunk", "set_id", "team", F.lit(False).alias("asks"), "shingles")
+        largest = sizes.groupBy("block").agg(F.max(F.struct("size", "team")).alias("top"), F.sum("size").alias("size")).select(
+            "block", F.col("top.team").alias("top"), F.ceil((F.col("size") - F.col("top.size")) / F.lit(CHUNK)).alias("slices"))
+        known = known.join(largest.where("slices > 0"), "block")
+        # each slice of the asking sets meets each chunk in a group of its own
+        every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+        asks = known.where("team != top").withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices")).withColumn("chunk", every("chunks"))
+        rest = known.withColumn("slice", every("slices"))
+        asks, rest = (part.select("block", (F.col("slice") * F.col("chunks") + F.col("chunk")).alias("chunk"), "set_id", "team", F.lit(asking).alias("asks"), "shingles")
+                      for part, asking in ((asks, True), (rest, False)))
         links = links.unionByName(_search(rest.unionByName(asks), percent))
     return links
 

@@ -63,6 +63,21 @@ def test_near_duplicate_groups(docs, monkeypatch, chunk):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_no_task_gets_a_whole_block_of_half_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CHUNK", 20)
+    search, largest = ngram_join._search, []
+
+    def measured(members, percent):
+        largest.append(members.groupBy("block", "chunk").count().agg(F.max("count")).first()[0])
+        return search(members, percent)
+
+    monkeypatch.setattr(ngram_join, "_search", measured)
+    form = words(150, 1)
+    docs = spark.createDataFrame([(i, " ".join([*form, *words(50, 7000 + i)])) for i in range(120)], "doc_id long, text string")
+    assert ngram_join.near_duplicate_groups(docs).where("component_id = doc_id").count() == 120
+    assert len(largest) == 3 and max(largest) < 60
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = [r.doc_id for r in ngram_join.one_of_each_group(docs).collect()]
     assert sorted(kept, key=str) == sorted([0, 2, 4, 6, 7, 9, 10, 11, 12, 13, 14, None], key=str)
