@@ -328,7 +328,7 @@ def _sql_const():
 
 REVIEW_FEED_STREAM_INGEST_SQL, REVIEW_FEED_STREAM_UPSERT_SQL = _sql_const()
 
-_REVIEW_TIME_SQL = """CASE WHEN regexp_matches(substr(date, 1, 19), '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}$')
+REVIEW_TIME_SQL = """CASE WHEN regexp_matches(substr(date, 1, 19), '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}$')
   THEN try_strptime(replace(substr(date, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"""
 
 BUSINESS_RATING_STREAM_SQL = f"""
@@ -349,7 +349,7 @@ FROM c QUALIFY rank <= 10
 
 DAILY_BUSINESS_REVIEWS_STREAM_SQL = f"""
 WITH ev AS ({REVIEW_FEED_STREAM_INGEST_SQL}),
-t AS (SELECT *, {_REVIEW_TIME_SQL} AS rt FROM ev WHERE op = 'upsert' AND business_id IS NOT NULL),
+t AS (SELECT *, {REVIEW_TIME_SQL} AS rt FROM ev WHERE op = 'upsert' AND business_id IS NOT NULL),
 ok AS (SELECT * FROM t WHERE rt IS NOT NULL AND epoch_us(arrived_at) - epoch_us(rt) <= CAST(172800000000 AS BIGINT)
        QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrived_at, event_id) = 1)
 SELECT business_id, CAST(rt AS DATE) AS day, count(*) AS n_reviews, avg(stars) AS avg_stars FROM ok GROUP BY 1, 2
@@ -365,7 +365,7 @@ FROM e LEFT JOIN p USING (event_id) GROUP BY 1
 
 FEED_LATENESS_PROFILE_SQL = f"""
 WITH ev AS ({REVIEW_FEED_STREAM_INGEST_SQL}),
-t AS (SELECT (epoch_us(arrived_at) - epoch_us({_REVIEW_TIME_SQL})) / 1e6 AS lag, {_REVIEW_TIME_SQL} AS rt FROM ev),
+t AS (SELECT (epoch_us(arrived_at) - epoch_us({REVIEW_TIME_SQL})) / 1e6 AS lag, {REVIEW_TIME_SQL} AS rt FROM ev),
 b AS (SELECT CASE WHEN rt IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative' WHEN lag < 3600 THEN '<1h'
                   WHEN lag < 86400 THEN '1h-1d' WHEN lag < 7 * 86400 THEN '1d-7d' WHEN lag < 30 * 86400 THEN '7d-30d'
                   ELSE '>=30d' END AS bucket FROM t),
