@@ -13,7 +13,8 @@ from tests.helpers import duck, rows
 
 MODULES = ["revmine.plans.statistics", "revmine.plans.ratings", "revmine.plans.enrich", "revmine.plans.mining",
            "revmine.plans.layout", "revmine.plans.quality", "revmine.plans.approx", "revmine.plans.graph",
-           "revmine.streaming.feed", "revmine.plans.history", "revmine.plans.nearby"]
+           "revmine.streaming.feed", "revmine.plans.history", "revmine.plans.nearby",
+           "revmine.plans.upkeep", "revmine.plans.visits", "revmine.plans.search"]
 
 
 def _pairs():
