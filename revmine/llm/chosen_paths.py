@@ -2,7 +2,7 @@
 
 Every set of shingles has ``SKETCH`` min-hashes. A tree sends a set from its root along
 ``ROOTS`` of them, so two sets meet below the root once for each of these that they have in
-common. Small nodes are compared exhaustively. A node with more than ``SMALL`` sets branches
+common. Small nodes are compared exhaustively. A node that stays apart with more than ``SMALL`` sets branches
 again, by min-hashes that the node itself chooses, until its parts are small. A pair
 at the threshold of 0.8 meets in a tree with a probability of at least 0.94 and in one of
 ``TREES`` independent trees with more than 0.9999.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,32 +172,25 @@ def links_within(ids: np.ndarray, teams: np.ndarray, sets: list[np.ndarray], per
     return links
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (src, dst) within the groups of ``members`` (grp, set_id, team and the row key of a document), by full sets."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, data, at in words.slices(batch.column("text")):
-                found, begin = distinct_shingles(data, at, n)
-                part = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("grp", "set_id", "team")), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(found.view(np.int64)))],
-                    ["grp", "set_id", "team", "shingles"])
+def _confirmed(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (src, dst) within the groups of ``members`` (grp, set_id, team and the row key of a text), by full sets."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             group, ids, team = (table.column(c).to_numpy() for c in ("grp", "set_id", "team"))
+            sets = []
+            for part in table.column("text").chunks:
+                for _, _, data, at in words.slices(part):
+                    found, first = distinct_shingles(data, at, n)
+                    sets += [found[x:y] for x, y in zip(first[:-1], first[1:])]
             begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
             links = []
             for a, b in zip(begin, np.r_[begin[1:], len(group)]):
-                lists = table.column("shingles").slice(a, b - a).combine_chunks()
-                flat, at = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
-                at = at - at[0]
-                links += links_within(ids[a:b], team[a:b], [flat[x:y] for x, y in zip(at[:-1], at[1:])], percent)
+                links += links_within(ids[a:b], team[a:b], sets[a:b], percent)
             yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["src", "dst"])
 
-    full = with_row_key(docs).select(*ROW_KEY, "text").join(members, ROW_KEY).select("grp", "set_id", "team", "text").mapInArrow(scan, "grp long, set_id long, team long, shingles array<long>")
-    return _grouped(full).mapInArrow(search, "src long, dst long")
+    # texts take less room than their shingles, so the sets are made where they are compared
+    return _grouped(texts.join(members, ROW_KEY).select("grp", "set_id", "team", "text")).mapInArrow(search, "src long, dst long")
 
 
 def _search_plan(members: DataFrame) -> DataFrame:
@@ -229,8 +223,11 @@ def _child(number: int) -> Column:
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (src, dst) that connect similar sets of ``sets`` (set_id, row, roots, sketch)."""
     sketches = sets.select("set_id", "sketch")
+    # kept in place by row key, so that each round only moves the texts that it compares
+    texts = with_row_key(docs).select(*ROW_KEY, "text").repartition(*ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     rooted = sets.select("set_id", F.posexplode("roots").alias("place", "node"))
-    nodes, others = rooted.where(F.col("place") < ROOTS).select("node", "set_id"), rooted.where(F.col("place") >= ROOTS).select("node", "set_id")
+    fresh = lambda nodes: nodes.select("node", "set_id", F.lit(False).alias("searched"))
+    nodes, others = fresh(rooted.where(F.col("place") < ROOTS)), fresh(rooted.where(F.col("place") >= ROOTS))
     links = None
     while True:
         if links is None:
@@ -239,14 +236,20 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             teams = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("team"))
             members = nodes.join(teams, "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
         members = materialize(members.join(_search_plan(members), "node"))
-        if links is not None and not members.limit(1).count():
-            return links
+        # a node branches only if its first search leaves it large and apart
+        large = F.col("searched") & ~F.col("settled")
+        if links is not None:
+            below = members.where(large).select("node", "set_id", "team").join(sketches, "set_id").select(
+                F.explode(F.array(*(_child(i) for i in range(BRANCHES)))).alias("node"), "set_id", "team").distinct().withColumn("searched", F.lit(False))
+            members = materialize(members.where(~large).unionByName(below.join(_search_plan(below), "node")))
+            if not members.limit(1).count():
+                texts.unpersist()
+                return links
         likely = _likely(_dealt(members).join(sketches, "set_id"), percent)
-        found = materialize(_confirmed(docs, likely.join(sets.select("set_id", "row.*"), "set_id"), n, percent).distinct())
-        below = members.where("not settled").select("node", "set_id").join(sketches, "set_id").select(
-            F.explode(F.array(*(_child(i) for i in range(BRANCHES)))).alias("node"), "set_id").distinct()
+        found = materialize(_confirmed(texts, likely.join(sets.select("set_id", "row.*"), "set_id"), n, percent).distinct())
+        again = members.where("not settled").select("node", "set_id", F.lit(True).alias("searched"))
         # after the first tree, what it could not join is sought in all others at once
-        nodes = below.unionByName(others) if links is None else below
+        nodes = again.unionByName(others) if links is None else again
         links = found if links is None else links.unionByName(found)
 
 
