@@ -22,6 +22,7 @@ from revmine.operators.baskets import (
     item_support,
     members_of_large_baskets,
 )
+from revmine.operators.closed import closed_frequent_itemsets
 from revmine.operators.ranking import top_k
 from revmine.plans.enrich import DETAIL_COLUMNS, member_details, state_pairs
 from revmine.sources import tables
@@ -168,7 +169,8 @@ def maximal_frequent_itemsets_job(spark: SparkSession, data_dir: str, support: i
 
 
 def closed_frequent_itemsets_job(spark: SparkSession, data_dir: str, support: int = 5) -> DataFrame:
-    return sets.closed_itemsets(frequent_businesses_job(spark, data_dir, support))
+    """Mined directly, so low supports work where the list of all frequent itemsets would be endless."""
+    return closed_frequent_itemsets(user_members(spark, data_dir), support)
 
 
 def association_rules_job(spark: SparkSession, data_dir: str, support: int = 5,

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from revmine.operators import apriori
 from revmine.operators.baskets import basket_members, build_baskets
+from revmine.operators.closed import closed_frequent_itemsets
+from revmine.operators.itemsets import closed_itemsets
 
 baskets_strategy = st.lists(
     st.sets(st.sampled_from(["a", "b", "c", "d", "e", "f", "A", "10", "9"]), min_size=0, max_size=6),
@@ -83,3 +85,24 @@ def test_large_basket_is_split(spark):
             pairs[combo] = pairs.get(combo, 0) + 1
     want = sorted((k if isinstance(k, str) else ",".join(k), n) for k, n in pairs.items() if n >= 2)
     assert split == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(baskets=baskets_strategy, support=st.integers(min_value=1, max_value=3))
+def test_closed_itemsets_stand_for_all_frequent_ones(spark, baskets, support):
+    members = as_members(spark, baskets)
+    found = got(closed_frequent_itemsets(members, support))
+    assert found == got(closed_itemsets(apriori.apriori(members, support)))
+    expanded = {}
+    for items, n in found:
+        for k in range(1, items.count(",") + 2):
+            for part in combinations(items.split(","), k):
+                expanded[",".join(part)] = max(n, expanded.get(",".join(part), 0))
+    assert sorted(expanded.items()) == brute_force(baskets, support)
+
+
+def test_baskets_with_very_much_in_common(spark):
+    shared = {f"i{j:03d}" for j in range(64)}
+    members = as_members(spark, [shared | {"x"}, shared | {"y"}, {"i000", "x"}])
+    found = got(closed_frequent_itemsets(members, 2))
+    assert found == sorted([("i000", 3), ("i000,x", 2), (",".join(sorted(shared)), 2)])
