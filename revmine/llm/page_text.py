@@ -26,14 +26,16 @@ LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|template|iframe|svg|object|select|math|canvas|audio|video)\b(?>[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|annotation)\b(?>[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|textarea|title|noscript|template|iframe|svg|object|select|annotation|canvas|audio|video)\b(?>[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)/?>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _CAMEL = re.compile(r"([a-z])([A-Z])")
 
 #: Elements that only mark up text inside a block.
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr "
+                    "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mspace".split())
 _EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 _TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure figcaption hr article main center".split())
 _NOISE = frozenset("nav header footer aside form button menu dialog fieldset head".split())
@@ -42,21 +44,47 @@ _NOISE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices notification popup promo promotion related replies respond search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: First words of a name that tell what its element has around it, and last words that only tell its form or place.
+_HAS, _FORM = frozenset("has have with without no not is".split()), frozenset(
+    "area bar block body bottom box col column container content group holder inner item items left link links list main outer panel region right row section top wrap wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the key's kind ends where one of these begins.
 _ENDS = {"p": _TEXT - {"td", "th", "tr"} | {"div", "section"} | _NOISE, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 CONTENT, OPEN = 1, 0
 
 
+def names_noise(names: str) -> bool:
+    """Whether a class, id or role names something other than the main text.
+
+    The last word of a name says what it is: ``share-price`` is a price, ``cookie-banner`` a banner. Words for form or place at
+    its end don't count, as in ``comment-list``, and ``has-sidebar`` tells of a neighbour.
+    """
+    for name in names.split():
+        parts = [w for w in re.split(r"[^a-z]+", _CAMEL.sub(r"\1 \2", name).lower()) if w]
+        while len(parts) > 1 and parts[-1] in _FORM:
+            parts.pop()
+        if parts and parts[-1] in _NOISE_NAMES and parts[0] not in _HAS:
+            return True
+    return False
+
+
 def blocks(page: str) -> list[tuple[int, str, str]]:
     """A page's text blocks in order: CONTENT or OPEN (for the site to decide), path of elements, text.
 
-    Text that its elements mark as something else is left out.
+    Text that its elements mark as something else is left out. A name doesn't remove an element that holds the only article.
     """
+    found, hidden = _blocks(page, True)
+    return _blocks(page, False)[0] if hidden and not any(b[0] == CONTENT for b in found) else found
+
+
+def _blocks(page: str, trusted: bool) -> tuple[list[tuple[int, str, str]], bool]:
+    """The blocks, and whether an article lies in an element that is left out; names around articles count only if ``trusted``."""
     out: list[tuple[int, str, str, bool]] = []
-    # element, label, verdict (None: noise, else CONTENT or OPEN), whether in an article
-    stack: list[tuple[str, str, int | None, bool]] = []
+    # element, label, verdict (None: noise, else CONTENT or OPEN), whether in an article, text before it if it stands within a block
+    stack: list[tuple[str, str, int | None, bool, list[str] | None]] = []
     parts: list[str] = []
+    hidden = False
 
     def flush() -> None:
         verdict = stack[-1][2] if stack else OPEN
@@ -66,6 +94,14 @@ def blocks(page: str) -> list[tuple[int, str, str]]:
                 out.append((verdict, "/".join(s[1] for s in stack), text, bool(stack) and stack[-1][3]))
         parts.clear()
 
+    def close(i: int) -> None:
+        while len(stack) > i:
+            before = stack.pop()[4]
+            if before is not None:
+                parts[:] = before
+                if len(stack) > i:
+                    flush()
+
     at = 0
     for m in _TOKEN.finditer(page):
         if m.start() > at:
@@ -78,35 +114,48 @@ def blocks(page: str) -> list[tuple[int, str, str]]:
         names = ""
         if m[4] and not m[2] and "=" in m[4]:
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))
-        noisy = bool(names) and not _NOISE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", _CAMEL.sub(r"\1 \2", names).lower()))
-        if name in _INLINE and not (noisy and name not in _EMPTY) and not (m[2] and any(s[0] == name for s in stack[-3:])):
-            if name == "br":
+        above, inside = stack[-1][2:4] if stack else (OPEN, False)
+        noisy = bool(names) and (trusted or inside) and names_noise(names)
+        if name in _INLINE:
+            if m[2]:
+                near = [i for i in range(max(0, len(stack) - 3), len(stack)) if stack[i][0] == name]
+                if near:
+                    close(near[-1])
+            elif name == "br":
                 parts.append(" ")
+            elif noisy and name not in _EMPTY:
+                stack.append((name, f"{name}.{names}", None, inside, parts[:]))
+                parts.clear()
             continue
         flush()
         if m[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    del stack[i:]
+                    close(i)
                     break
             continue
         if name in _EMPTY:
             continue
         while stack and name in _ENDS.get(stack[-1][0], ()):
             stack.pop()
-        above, inside = stack[-1][2:] if stack else (OPEN, False)
-        if above is None or name in _NOISE or noisy and (inside or name not in ("body", "html", "article", "main")):
+        above, inside = stack[-1][2:4] if stack else (OPEN, False)
+        own = name in ("article", "main")
+        hidden |= own and above is None
+        if inside and name in _HEADINGS and stack[-1][0] == "header" and not noisy:
+            verdict = CONTENT  # the article's own headline
+        elif above is None or name in _NOISE or noisy and (inside or name not in ("body", "html", "article", "main")):
             verdict = None
-        elif name in ("article", "main") or inside and name in _TEXT:
+        elif own or inside and name in _TEXT:
             verdict = CONTENT
         else:
             verdict = OPEN
-        stack.append((name, f"{name}.{names}" if names else name, verdict, inside or name in ("article", "main")))
+        stack.append((name, f"{name}.{names}" if names else name, verdict, inside or own, None))
     parts.append(html.unescape(page[at:]))
     flush()
+    close(0)
     # what stands outside the article is not part of it
     article = any(b[0] == CONTENT for b in out)
-    return [b[:3] for b in out if b[3] or not article]
+    return [b[:3] for b in out if b[3] or not article], hidden
 
 
 def host_of(url: str | None) -> str:

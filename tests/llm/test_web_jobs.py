@@ -1,5 +1,7 @@
 """Page text and url rules on hand-worked pages and urls made up for the tests."""
 
+import pytest
+
 from revmine.llm import page_text, url_rules
 
 
@@ -22,6 +24,22 @@ def test_the_site_decides_on_unnamed_elements(spark):
     assert found[100] == "Call us today"  # one page tells nothing about its site
 
 
+@pytest.mark.parametrize("body,text", [
+    ("<article><p>One</p><svg viewBox='0 0 1 1'/><p>Two</p></article>", "One\nTwo"),
+    ("<div class='layout has-sidebar'><article><p>One</p></article><div class='sidebar'>no</div></div>", "One"),
+    ("<div class='sidebar'><main><p>One</p><p class='ads'>no</p></main></div>", "One"),
+    ("<article><p>One</p></article><div id='comments'><article><p>no</p></article></div>", "One"),
+    ("<article><p class='share-price'>Up 3%</p><ul class='share-links'><li>no</ul></article>", "Up 3%"),
+    ("<article><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> then</p></article>", "If x=1 then"),
+    ("<article><header><h1>Head</h1><p>by no one</p></header><p>One</p></article>", "Head\nOne"),
+    ("<article><p>One <span class='ad'>no <b>no</b></span>two</p></article>", "One two"),
+    ("<article><p>One <span class='ad'>no</p><p>Two</p></article>", "One\nTwo"),
+    ("<article><p>One <span class='ad'>no", "One"),
+])
+def test_articles_survive_common_markup(body, text):
+    assert "\n".join(b[2] for b in page_text.blocks(f"<html><body>{body}")) == text
+
+
 def test_url_rules(spark):
     expected = {
         "http://www.Example.NET/en/x?q=1": ("example.net/en/", "allow"), "http://example.net/de/": ("net/", "block"), "http://example.net": (None, "allow"),
