@@ -14,7 +14,7 @@ team are few, each chunk gets them all, and the node is settled. A node whose se
 of one team needs no search, so later trees only look at what is still apart.
 
 In a node, sets first compare sketches of one byte for each min-hash; a pair at the threshold
-fails this with a probability below 1e-8. Links are confirmed on full sets.
+fails this with a probability of about 2e-5. Links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ from revmine.session import materialize
 TREES, ROOTS, BRANCHES = 4, 3, 2
 SKETCH = 128
 #: Sets that a node may hold to be compared exhaustively.
-SMALL = 250
+SMALL = 1000
 #: Share of equal sketch bytes from which a pair is compared in full, relative to the threshold.
-LIKELY = 0.69
+LIKELY = 0.8
 
 _FACTORS = np.random.default_rng(12).integers(1, 1 << 32, (SKETCH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
