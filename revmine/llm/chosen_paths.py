@@ -20,6 +20,7 @@ fails this with a probability of about 2e-5. Links are confirmed on full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -226,30 +227,30 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     # kept in place by row key, so that each round only moves the texts that it compares
     texts = with_row_key(docs).select(*ROW_KEY, "text").repartition(*ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     rooted = sets.select("set_id", F.posexplode("roots").alias("place", "node"))
-    fresh = lambda nodes: nodes.select("node", "set_id", F.lit(False).alias("searched"))
-    nodes, others = fresh(rooted.where(F.col("place") < ROOTS)), fresh(rooted.where(F.col("place") >= ROOTS))
-    links = None
+    fresh, again, links = rooted.where(F.col("place") < ROOTS).select("node", "set_id"), None, None
     while True:
         if links is None:
-            members = nodes.withColumn("team", F.col("set_id"))
+            teamed = lambda nodes: nodes.withColumn("team", F.col("set_id"))
         else:
             teams = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("team"))
-            members = nodes.join(teams, "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
-        members = materialize(members.join(_search_plan(members), "node"))
-        # a node branches only if its first search leaves it large and apart
-        large = F.col("searched") & ~F.col("settled")
-        if links is not None:
-            below = members.where(large).select("node", "set_id", "team").join(sketches, "set_id").select(
-                F.explode(F.array(*(_child(i) for i in range(BRANCHES)))).alias("node"), "set_id", "team").distinct().withColumn("searched", F.lit(False))
-            members = materialize(members.where(~large).unionByName(below.join(_search_plan(below), "node")))
-            if not members.limit(1).count():
-                texts.unpersist()
-                return links
+            teamed = lambda nodes: nodes.join(teams, "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
+        planned = lambda nodes: nodes.join(_search_plan(nodes), "node")
+        parts = [] if fresh is None else [planned(teamed(fresh))]
+        if again is not None:
+            # a node branches only if its first search leaves it large and apart
+            open_nodes = materialize(planned(teamed(again)))
+            below = open_nodes.where("not settled").select("node", "set_id", "team").join(sketches, "set_id").select(
+                F.explode(F.array(*(_child(i) for i in range(BRANCHES)))).alias("node"), "set_id", "team").distinct()
+            parts += [open_nodes.where("settled"), planned(below)]
+        members = materialize(reduce(DataFrame.unionByName, parts))
+        if links is not None and not members.limit(1).count():
+            texts.unpersist()
+            return links
         likely = _likely(_dealt(members).join(sketches, "set_id"), percent)
         found = materialize(_confirmed(texts, likely.join(sets.select("set_id", "row.*"), "set_id"), n, percent).distinct())
-        again = members.where("not settled").select("node", "set_id", F.lit(True).alias("searched"))
+        again = members.where("not settled").select("node", "set_id")
         # after the first tree, what it could not join is sought in all others at once
-        nodes = again.unionByName(others) if links is None else again
+        fresh = rooted.where(F.col("place") >= ROOTS).select("node", "set_id") if links is None else None
         links = found if links is None else links.unionByName(found)
 
 
