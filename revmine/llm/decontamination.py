@@ -121,7 +121,8 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 laid = np.unique(np.column_stack([row[spots], items.places[seed, 0], spots - items.places[seed, 1]]), axis=0)
                 for doc, item, begin in laid.tolist():
                     own, known = items.words[item], best.get((doc, item), (0,))[0]
-                    if known == 1:
+                    # a few words stand in any text by chance, so such an item has to be the whole text
+                    if known == 1 or len(own) < SEED_WORDS and len(own) != bounds[doc + 1] - bounds[doc]:
                         continue
                     # a passage with more words between the item's scores less than ``least``
                     added = int(_MATCH * (1 - least) * len(own)) + 1
@@ -151,7 +152,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
 
     Columns: ``_id``, ``_hash``, doc_id, item_id, ``score`` (``least`` to 1; 1: every word, in order) and the
     best passage's ``start`` and ``end`` in characters. Null and empty texts match nothing; items without
-    words are left out; items with the same text each give a row, and so do repeated documents.
+    words are left out, and one of fewer than ``SEED_WORDS`` words only matches a text that is nothing else; items with the same text each give a row, and so do repeated documents.
     """
     keyed = with_row_key(docs.select("doc_id", text_or_empty().alias("text")))
     tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text")).distinct()

@@ -135,6 +135,13 @@ def test_leaks_are_found_though_edited(spark, docs):
     assert decontamination.without_leaks(docs, tests).where("doc_id < 4").count() == 0
 
 
+def test_very_short_items_have_to_be_the_whole_text(spark):
+    tests = spark.createDataFrame([(1, "Yes"), (2, "not so fast")], "item_id long, text string")
+    rows = [(1, "yes, we can"), (2, "yes"), (3, "Not so fast!"), (4, "he said not so fast and left"), (5, "")]
+    found = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), tests)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (3, 2)}
+
+
 @pytest.mark.parametrize("percent", [10, 15, 20, 25])
 def test_single_copies_are_found_with_many_words_replaced(spark, percent):
     numbers = random.Random(percent)
