@@ -13,8 +13,6 @@ Everything is one expression over a text: no row is exploded and no Python runs.
 
 from __future__ import annotations
 
-import math
-import random
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +22,6 @@ from revmine.llm.corpus import read_documents, text_or_empty
 
 SHINGLE_WORDS = 5
 SAMPLES = 128
-#: Triples of random numbers that terms are dealt to.
-DRAWS = 1024
 #: Ids that are handled together to find each document's successor.
 CELL = 4096
 
@@ -56,38 +52,37 @@ def _weighted(terms: Column) -> Column:
     return _let(F.sort_array(terms), runs)
 
 
-def _draws() -> tuple[list[float], list[float], list[float]]:
-    """``DRAWS`` triples of r and c from gamma(2, 1) and beta from 0 to 1, the same in every run."""
-    numbers = random.Random(1)
-    return tuple([draw() for _ in range(DRAWS)] for draw in (lambda: numbers.gammavariate(2, 1), lambda: numbers.gammavariate(2, 1), numbers.random))
+def _random(h: Column, shift: int) -> Column:
+    """A number between 0 and 1 from 21 bits of a hash."""
+    return (F.shiftrightunsigned(h, shift).bitwiseAND(F.lit((1 << 21) - 1)) + F.lit(0.5)) / F.lit(float(1 << 21))
 
 
-def _constants(values: list, kind: str) -> Column:
-    return F.expr(f"array({', '.join(f'{v}{kind}' for v in values)})")
+def _gamma(h: Column) -> Column:
+    """A gamma(2, 1) number: the sum of two exponential ones, each of which is minus the log of a random number."""
+    return -F.log(_random(h, 0) * _random(h, 32))
 
 
 def _sample(item: Column) -> Column:
     """Bin, value and identity of a weighted term's sample, packed so that the smallest value sorts first in its bin.
 
-    The term's hash chooses its draws r, c and beta. Its weight's level is n = floor(ln weight / r + beta)
-    and its value c / exp(r (n - beta + 1)), of which the logarithm is compared; equal values are ordered
-    by identity. Most terms occur once, and their values are ready.
+    The term's hash gives its own r, c and beta. Its weight's level is n = floor(ln weight / r + beta) and
+    its value c / exp(r (n - beta + 1)), of which the logarithm is compared; equal values are ordered by
+    identity. A term that occurs once has level 0.
     """
-    rs, cs, betas = _draws()
-    scaled = lambda log_value: int((max(log_value, -90.0) + 90) * 2e6) << 28
-    ready = _constants([scaled(math.log(c) - r * (1 - beta)) for r, c, beta in zip(rs, cs, betas)], "L")
     h = item["term"]
-    spot = F.shiftrightunsigned(h, 7).bitwiseAND(F.lit(DRAWS - 1)).cast("int")
+    r, beta = _gamma(F.xxhash64(h, F.lit(1))), _random(h, 7)
     place = F.shiftleft(h.bitwiseAND(F.lit(SAMPLES - 1)), 56)
     identity = F.shiftrightunsigned(h, 36)
 
-    def heavier(n: Column) -> Column:
-        draw = lambda values: F.get(_constants([round(v, 9) for v in values], "D"), spot)
-        value = draw([math.log(c) for c in cs]) - draw(rs) * (n - draw(betas) + 1)
-        return F.shiftleft(((F.greatest(value, F.lit(-90.0)) + 90) * 2e6).cast("long"), 28).bitwiseOR(identity.bitwiseXOR(n * 40503).bitwiseAND(F.lit((1 << 28) - 1)))
+    def packed(fall: Column, name: Column) -> Column:
+        # logarithms lie between -70 and 4
+        return place.bitwiseOR(F.shiftleft(((F.log(_gamma(F.xxhash64(h, F.lit(2)))) - fall + 90) * 2e6).cast("long"), 28)).bitwiseOR(name)
 
-    level = F.floor(F.log(item["weight"]) / F.get(_constants([round(r, 9) for r in rs], "D"), spot) + F.get(_constants([round(b, 9) for b in betas], "D"), spot))
-    return place.bitwiseOR(F.when(item["weight"] == 1, F.get(ready, spot).bitwiseOR(identity)).otherwise(_let(level, heavier)))
+    def heavier(r: Column) -> Column:
+        level = F.floor(F.log(item["weight"]) / r + beta)
+        return _let(level, lambda n: packed(r * (n - beta + 1), identity.bitwiseXOR(n * 40503).bitwiseAND(F.lit((1 << 28) - 1))))
+
+    return F.when(item["weight"] == 1, packed(r * (1 - beta), identity)).otherwise(_let(r, heavier))
 
 
 def fingerprint(text: Column) -> Column:

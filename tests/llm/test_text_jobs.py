@@ -124,6 +124,27 @@ def test_fingerprints(docs):
     assert next(r.near_next for r in found if r.doc_id == 0 and r.near_next < 1) > 0.7
 
 
+def test_likeness_is_generalised_jaccard_similarity(spark):
+    """Weighted and unweighted texts, short and long: within five standard errors of the exact value, averaged over texts."""
+    def weights(text):
+        found = text.split()
+        return Counter(tuple(found[i:i + 5]) for i in range(len(found) - 4))
+
+    rows, exact = [], {"twice": [], "long": [], "edited": []}
+    for kind, n, texts in (("twice", 1500, 12), ("long", 128_000, 2), ("edited", 1500, 12)):
+        for i in range(texts):
+            base = [f"{w}{k}" for k, w in enumerate(words(n, 9000 + i))]
+            other = [*base, *base] if kind != "edited" else [*base[:n // 2], *base[:n // 2], *words(n // 2, 9500 + i)]
+            a, b = weights(" ".join(base)), weights(" ".join(other))
+            exact[kind].append(sum((a & b).values()) / sum((a | b).values()))
+            rows.append((kind, " ".join(base), " ".join(other)))
+    prints = spark.createDataFrame(rows, "kind string, a string, b string").repartition(4).select(
+        "kind", fingerprints.fingerprint(F.col("a")).alias("a"), fingerprints.fingerprint(F.col("b")).alias("b"))
+    found = {r.kind: r.mean for r in prints.groupBy("kind").agg(F.avg(fingerprints.likeness("a", "b")).alias("mean")).collect()}
+    for kind, values in exact.items():
+        assert abs(found[kind] - sum(values) / len(values)) < 5 * (0.25 / (fingerprints.SAMPLES * len(values))) ** 0.5, kind
+
+
 def test_leaks_are_found_though_edited(spark, docs):
     item = words(120, 1)[10:50]
     edited = [*item[:12], "new", *item[13:25], *item[27:]]
