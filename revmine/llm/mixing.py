@@ -52,6 +52,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return leveled.select("source", "documents", "source_size", F.least(first * F.col("weight"), F.col("source_size") * float(MOST)).alias("target"))
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of the rows, as one of doubles does in its last digits."""
+    return F.sum(value.cast("decimal(38,6)")).cast("double")
+
+
 def _rate(tilt: Column) -> Column:
     """Copies of a document: 1 without tilt, between 0 and ``MOST``."""
     e = F.exp(F.least(F.greatest(tilt, F.lit(-40.0)), F.lit(40.0)))
@@ -72,7 +77,7 @@ def multipliers(sizes: DataFrame, targets: DataFrame, close: float = 1e-6) -> Da
         rate = _rate(tilt)
         words = F.col("n") * F.col("size")
         sums = shape.join(state.where("not full").select(F.col("source").alias("_source"), "multiplier", "source_size", "documents"), _same()).groupBy("source").agg(
-            F.sum(words * rate).alias("taken"), F.sum(words * rate * (1 - rate / MOST) * F.col("size") / unit).alias("slope")).withColumnRenamed("source", "_source")
+            _exact_sum(words * rate).alias("taken"), _exact_sum(words * rate * (1 - rate / MOST) * F.col("size") / unit).alias("slope")).withColumnRenamed("source", "_source")
         moved = state.join(sums, _same(), "left").drop("_source")
         over = F.col("taken") - F.col("target")
         moved = moved.withColumns({"low": F.when(over < 0, F.col("multiplier")).otherwise(F.col("low")), "high": F.when(over > 0, F.col("multiplier")).otherwise(F.col("high"))})
@@ -108,7 +113,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     small = small.withColumn("copies", F.least("copies", F.lit(MOST)))
 
     # at most LARGE documents of each source meet here
-    left = small.groupBy("source").agg(F.sum(F.col("size") * (F.col("rate") - F.col("copies"))).alias("left")).withColumnRenamed("source", "_source")
+    left = small.groupBy("source").agg(_exact_sum(F.col("size") * (F.col("rate") - F.col("copies"))).alias("left")).withColumnRenamed("source", "_source")
     item = F.struct("size", *ROW_KEY, "doc_id", "source_size", "target", "rate")
     big = rated.where(large).groupBy("source").agg(F.sort_array(F.collect_list(item), asc=False).alias("items")).join(left, _same(), "left").drop("_source")
     rounded = F.expr(f"""aggregate(items, named_struct('left', coalesce(left, 0D), 'copies', array_repeat(0, 0)), (s, d) -> named_struct(
