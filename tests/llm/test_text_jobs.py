@@ -7,6 +7,7 @@ and a clashing extra column.
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -204,6 +205,41 @@ def test_no_number_of_sharers_saves_a_boilerplate_line(spark, monkeypatch):
     assert found == dict(enumerate(unrelated + copies))
 
 
+def test_long_lines_go_from_two_unrelated_documents_on(spark):
+    passage, ends = words(70, 6000), words(70, 6001)
+    # the same beginning, end and length by chance, but another middle
+    alike = [*ends[:5], *words(60, 6002), *ends[-5:]]
+    own = [" ".join(words(300, 6100 + i)) for i in range(6)]
+    second = [" ".join(passage), " ".join(passage), " ".join(ends), " ".join(alike), "a short line of few words", "a short line of few words"]
+    docs = spark.createDataFrame([(i, f"{a}\n{b}") for i, (a, b) in enumerate(zip(own, second))], "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(0).cast("long")})
+    found = {r.doc_id: r.text for r in line_templates.without_boilerplate(docs).collect()}
+    assert found == {i: a if i < 2 else f"{a}\n{b}" for i, (a, b) in enumerate(zip(own, second))}
+
+
+def test_a_text_may_lose_very_many_lines(spark):
+    notice = "All rights reserved by the town library"
+    rows = [(i, "\n".join([*words(40, 6500 + i), *[notice, f"left {i}"] * (100_000 if i == 0 else 1), "", notice])) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(0).cast("long")})
+    began = time.monotonic()
+    found = {r.doc_id: r for r in line_templates.without_boilerplate(docs).collect()}
+    assert time.monotonic() - began < 60
+    kept = {i: [line for line in text.split("\n") if line != notice] for i, text in rows}
+    # "left 0" to "left 5" are one template, too
+    assert {i: r.text.split("\n") for i, r in found.items()} == {i: [line for line in lines if not line.startswith("left")] for i, lines in kept.items()}
+    assert found[0].n_dropped == 200_001
+
+
+def test_mix_does_not_depend_on_the_order_of_rows(spark):
+    numbers = random.Random(10)
+    rows = [(i, " ".join(["w"] * min(3000, int(numbers.paretovariate(1.2) * 20))), numbers.choice(["a", "a", "b", "c", None])) for i in range(1500)]
+    one = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    other = spark.createDataFrame(rows[::-1], "doc_id long, text string, source string").repartition(11, "text")
+    columns = ["doc_id", "target", "rate", "copies"]
+    assert sorted(map(tuple, mixing.mix(one).select(*columns).collect())) == sorted(map(tuple, mixing.mix(other).select(*columns).collect()))
+
+
 def test_mix_reaches_its_targets(spark):
     numbers = random.Random(9)
     rows = [(i, " ".join(["w"] * min(3000, int(numbers.paretovariate(1.2) * 20))), "a" if i % 3 else numbers.choice(["b", "c", None])) for i in range(1500)]
