@@ -27,10 +27,10 @@ from revmine.llm.corpus import read, read_documents, text_or_empty
 
 #: Most documents of each class that the model is trained on.
 SAMPLE = 1000
-#: Words that are tagged as one chain; longer texts are several chains.
-CHAIN = 64
-#: Most chains with toxic words that the field is trained on; the sample's order is random.
-TRAINING_CHAINS = 1500
+#: Words of a text that are handled in one row of a grid; what lies before and after them reaches them as messages.
+STRETCH = 64
+#: Most stretches with toxic words that the field is trained on; the sample's order is random.
+TRAINING_STRETCHES = 1500
 #: Bytes of a word's beginning that are features, besides the whole word.
 BEGINNINGS = (5, 6, 7, 8, 10)
 #: Standard errors by which a feature of toxic words must stand out.
@@ -78,29 +78,73 @@ def word_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, starts, ends, row
 
 
-def chains(row: np.ndarray) -> np.ndarray:
-    """Indexes of words by chain and place; -1 where a chain is over."""
+def stretches(row: np.ndarray) -> np.ndarray:
+    """Indexes of words by stretch and place; -1 where a text is over."""
     if not len(row):
         return np.zeros((0, 1), np.int64)
     first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
     place = np.arange(len(row)) - np.repeat(first, np.diff(np.r_[first, len(row)]))
-    begin = np.flatnonzero(place % CHAIN == 0)
+    begin = np.flatnonzero(place % STRETCH == 0)
     size = np.diff(np.r_[begin, len(row)])
     grid = begin[:, None] + np.arange(size.max())
     grid[np.arange(size.max()) >= size[:, None]] = -1
     return grid
 
 
-def marginals(evidence: np.ndarray, grid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward: each word's probability of "toxic", and the expected number of moves i to j."""
+def messages(evidence: np.ndarray, grid: np.ndarray, row: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each stretch say of its first and last word, as log odds of "toxic".
+
+    The scores of all labellings of a stretch, by the labels of its two ends, are a product of 2 x 2
+    matrices. With these, messages go from stretch to stretch through a whole text.
+    """
+    before, after = np.zeros(len(grid)), np.zeros(len(grid))
+    if len(grid) < 2:
+        return before, after
+    live = grid >= 0
+    odds = np.exp(np.clip(np.where(live, evidence[grid], 0.0), -30, 30))
+    ends = np.zeros((2, 2, len(grid)))
+    ends[0, 0], ends[1, 1] = 1.0, odds[:, 0]
+    for t in range(1, grid.shape[1]):
+        longer = ends[:, 0, None] * moves[0][:, None] + ends[:, 1, None] * moves[1][:, None]
+        longer[:, 1] *= odds[:, t]
+        ends = np.where(live[:, t], longer / longer.sum((0, 1)), ends)
+    (m00, m01), (m10, m11) = moves.tolist()
+    own = row[grid[:, 0]]
+    joined = (own[1:] == own[:-1]).tolist()
+    scores = ends.reshape(4, -1).T.tolist()
+    ratio = 1.0
+    for k, goes_on in enumerate(joined):
+        q00, q01, q10, q11 = scores[k]
+        last = (q01 + ratio * q11) / max(q00 + ratio * q10, 1e-300)
+        ratio = (m01 + last * m11) / (m00 + last * m10) if goes_on else 1.0
+        before[k + 1] = ratio
+    ratio = 1.0
+    for k in range(len(joined) - 1, -1, -1):
+        q00, q01, q10, q11 = scores[k + 1]
+        first = (q10 + q11 * ratio) / max(q00 + q01 * ratio, 1e-300)
+        ratio = (m10 + m11 * first) / (m00 + m01 * first) if joined[k] else 1.0
+        after[k] = ratio
+    before[0] = after[-1] = 1.0
+    return np.log(before), np.log(after)
+
+
+def toxic_words(evidence: np.ndarray, row: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Each word's probability of "toxic", given the whole text that it stands in."""
+    grid = stretches(row)
+    return marginals(evidence, grid, moves, *messages(evidence, grid, row, moves))[0]
+
+
+def marginals(evidence: np.ndarray, grid: np.ndarray, moves: np.ndarray, before: np.ndarray | float = 0.0, after: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward: each word's probability of "toxic", and the expected number of moves i to j inside the stretches."""
     e = np.where(grid >= 0, evidence[grid], 0.0) if len(evidence) else np.zeros(grid.shape)
     live = grid >= 0
     n = grid.shape[1]
     ahead, back = np.empty_like(e), np.zeros_like(e)
     odds = lambda x: np.exp(np.clip(x, -30, 30))
     for t in range(n):
-        came = np.log((moves[0, 1] + moves[1, 1] * odds(ahead[:, t - 1])) / (moves[0, 0] + moves[1, 0] * odds(ahead[:, t - 1]))) if t else 0.0
+        came = np.log((moves[0, 1] + moves[1, 1] * odds(ahead[:, t - 1])) / (moves[0, 0] + moves[1, 0] * odds(ahead[:, t - 1]))) if t else before
         ahead[:, t] = e[:, t] + came
+    back[:, -1] = after
     for t in range(n - 2, -1, -1):
         r = odds(e[:, t + 1] + back[:, t + 1])
         back[:, t] = np.where(live[:, t + 1], np.log((moves[1, 0] + moves[1, 1] * r) / (moves[0, 0] + moves[0, 1] * r)), 0.0)
@@ -193,12 +237,12 @@ def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray) -> Model:
     if own.any():
         labels[own] = _toxic_words(slots[own], row[own], np.where(for_chain, toxic, 0.0))
     model = Model(features[:0], np.zeros(0), -3.0, np.ones((2, 2)), np.zeros(0))
-    grid = chains(row)
     if labels.any():
-        # chains with a toxic word, and as many others
+        # stretches with a toxic word, and as many others
+        grid = stretches(row)
         marked = np.where(grid >= 0, labels[grid], 0).any(1)
         other = np.flatnonzero(~marked & own[grid[:, 0]])
-        marked = np.flatnonzero(marked)[:TRAINING_CHAINS]
+        marked = np.flatnonzero(marked)[:TRAINING_STRETCHES]
         chosen = np.r_[marked, other[::max(1, len(other) // max(200, len(marked)))]]
         part = grid[chosen]
         spots = part[part >= 0]
@@ -208,7 +252,7 @@ def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray) -> Model:
         weights, model.bias, model.moves = _train_chain(compact[1:].reshape(-1, slots.shape[1]), renamed[part], labels[spots])
         telling = np.abs(weights) > 0.2
         model.features, model.weights = features[used[telling]], weights[telling]
-    p, _ = marginals(model.evidence(found), grid, model.moves)
+    p = toxic_words(model.evidence(found), row, model.moves)
     x = document_evidence(p, row, len(toxic))
     model.document = fit_logistic(x[~for_chain], toxic[~for_chain], share[~for_chain])
     return model
@@ -248,7 +292,7 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) ->
             text = batch.column(batch.schema.get_field_index("text"))
             for first, end, data, at in words.slices(text):
                 found, starts, ends, row = word_features(data, at)
-                p, _ = marginals(model.evidence(found), chains(row), model.moves)
+                p = toxic_words(model.evidence(found), row, model.moves)
                 x = document_evidence(p, row, end - first)
                 chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
                 spans: list[list[dict]] = [[] for _ in range(end - first)]
