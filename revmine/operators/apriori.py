@@ -178,6 +178,22 @@ def count_support(candidates: DataFrame, members: DataFrame) -> DataFrame:
         "items", F.size("items").cast("int").alias("size"), F.col("support").cast("bigint").alias("support"))
 
 
+def next_candidates(frequent: DataFrame) -> DataFrame:
+    """Itemsets (``items``) of three or more members that are not in ``frequent`` though all their subsets with one member less are.
+
+    Two itemsets that differ in their last member only make a candidate, so itemsets meet by what they have in common.
+    """
+    known = frequent.select("items")
+    halves = known.where(F.size("items") > 1).select(
+        F.slice("items", F.lit(1), F.size("items") - 1).alias("_start"), F.element_at("items", -1).alias("_last"))
+    grown = halves.join(halves.withColumnRenamed("_last", "_next"), "_start").where(F.col("_last") < F.col("_next")).select(
+        F.array_append(F.array_append("_start", F.col("_last")), F.col("_next")).alias("items"))
+    new = grown.join(known, "items", "left_anti")
+    parts = new.select("items", F.explode(F.transform("items", lambda x: F.array_remove("items", x))).alias("_part"))
+    held = parts.join(known.withColumnRenamed("items", "_part"), "_part", "left_semi")
+    return held.groupBy("items").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == F.size("items")).select("items")
+
+
 def son(members: DataFrame, support: int, chunks: int = 2, max_size: int | None = None,
         split: int = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
     """SON: (candidates, frequent). Pass two counts every candidate over all

@@ -10,6 +10,8 @@ these tables; every job takes ``support`` as a parameter.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from revmine.operators.baskets import (
 from revmine.operators.closed import closed_frequent_itemsets
 from revmine.operators.ranking import top_k
 from revmine.plans.enrich import DETAIL_COLUMNS, member_details, state_pairs
+from revmine.session import materialize
 from revmine.sources import tables
 from revmine.sources.pairs import parse_pair_lines
 
@@ -238,23 +241,29 @@ def state_heavy_user_itemset_details_job(spark: SparkSession, data_dir: str, sta
 
 def sampled_frequent_itemsets(members: DataFrame, support_fraction: float = 0.1, fraction: float = 0.5,
                               seed: int = 7, slack: float = 0.8) -> DataFrame:
-    """Approximate frequent itemsets from a Bernoulli sample of baskets.
+    """Itemsets that at least ``support_fraction`` of all baskets hold, found in a sample of baskets: ``items, size,
+    support, in_sample, complete``.
 
-    Baskets are sampled by a seeded hash of their id, so a basket is kept or
-    dropped whole. Itemsets are mined in the sample at a lowered threshold
-    (``slack`` times the expected count) to limit misses, and their supports
-    are scaled back up by 1 / fraction as estimates.
+    Baskets are sampled by a seeded hash of their id, so a basket is kept or dropped whole, and mined at a threshold
+    lowered by ``slack``. What is found is counted over all baskets, so supports are exact. So are the smallest itemsets
+    that the sample did not show: if none of them is frequent, no larger one can be, and the result is proven
+    ``complete``. Otherwise they are added (``in_sample`` is false), and itemsets that contain them may be missing.
     """
     from revmine.functions import md5_bucket
 
     buckets = 10_000
     keep = md5_bucket(F.concat(F.lit(f"{seed}:"), F.col("basket_id")), buckets) < int(fraction * buckets)
-    sample = members.where(keep)
-    n_sample = sample.select("basket_id").distinct().count()
-    threshold = max(2, int(support_fraction * n_sample * slack))
-    found = mining.apriori(sample, threshold)
-    return found.select("items", "size", F.col("support").alias("sample_support"),
-                        (F.col("support") / F.lit(fraction)).alias("support_est"))
+    baskets = members.groupBy("basket_id").agg(F.first(keep).alias("sampled")).agg(
+        F.count(F.lit(1)).alias("all"), F.count_if("sampled").alias("sampled")).first()
+    support = max(1, math.ceil(round(support_fraction * baskets["all"], 6)))
+    found = mining.apriori(members.where(keep), max(2, int(support_fraction * baskets["sampled"] * slack)))
+    frequent = materialize(mining.count_support(found, members).where(F.col("support") >= support))
+    # single members and pairs are counted where they occur; larger sets need all their subsets to be frequent
+    small = mining.apriori(members, support, max_size=2).join(frequent, "items", "left_anti")
+    large = mining.count_support(mining.next_candidates(frequent), members).where(F.col("support") >= support)
+    missed = materialize(small.unionByName(large))
+    return frequent.withColumn("in_sample", F.lit(True)).unionByName(missed.withColumn("in_sample", F.lit(False))).withColumn(
+        "complete", F.lit(missed.isEmpty()))
 
 
 def sampled_frequent_itemsets_job(spark: SparkSession, data_dir: str) -> DataFrame:

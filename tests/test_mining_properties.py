@@ -1,6 +1,7 @@
 """Apriori, SON and FP-growth agree with brute force on random baskets, and
 their results have the laws of frequent itemsets."""
 
+import random
 from itertools import combinations
 
 from hypothesis import HealthCheck, given, settings
@@ -10,6 +11,7 @@ from revmine.operators import apriori
 from revmine.operators.baskets import basket_members, build_baskets
 from revmine.operators.closed import closed_frequent_itemsets
 from revmine.operators.itemsets import closed_itemsets
+from revmine.plans.mining import sampled_frequent_itemsets
 
 baskets_strategy = st.lists(
     st.sets(st.sampled_from(["a", "b", "c", "d", "e", "f", "A", "10", "9"]), min_size=0, max_size=6),
@@ -106,3 +108,30 @@ def test_baskets_with_very_much_in_common(spark):
     members = as_members(spark, [shared | {"x"}, shared | {"y"}, {"i000", "x"}])
     found = got(closed_frequent_itemsets(members, 2))
     assert found == sorted([("i000", 3), ("i000,x", 2), (",".join(sorted(shared)), 2)])
+
+
+def test_next_candidates_have_all_subsets_but_are_new(spark):
+    known = ["a", "b", "c", "d", "ab", "ac", "bc", "bd", "cd", "abd"]
+    frequent = spark.createDataFrame([(list(k),) for k in known], "items array<string>")
+    assert {"".join(r["items"]) for r in apriori.next_candidates(frequent).collect()} == {"abc", "bcd"}
+
+
+def test_itemsets_of_a_sample_are_complete_or_say_so(spark):
+    numbers = random.Random(4)
+    baskets = [{x for x in "abcdefgh" if numbers.random() < (0.7 if x < "e" else 0.25)} or {"a"} for _ in range(120)]
+    members, want = as_members(spark, baskets), brute_force(baskets, 24)
+    proofs = set()
+    for fraction, slack in ((0.6, 0.5), (0.2, 1.6)):
+        found = sampled_frequent_itemsets(members, 0.2, fraction, slack=slack).collect()
+        complete = {r["complete"] for r in found}
+        assert len(complete) == 1 and set(got_rows(found)) <= set(want)
+        if complete == {True}:
+            assert got_rows(found) == want and all(r["in_sample"] for r in found)
+        else:
+            assert not all(r["in_sample"] for r in found)
+        proofs |= complete
+    assert proofs == {True, False}
+
+
+def got_rows(found):
+    return sorted((",".join(r["items"]), r["support"]) for r in found)
