@@ -56,14 +56,18 @@ def _last_of_each_key(text: Column) -> Column:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """One row per distinct event_id with the parsed payload ``_v`` and
-    ``reason`` (null when the payload is usable).
+    """One row per distinct event_id, judged as by :func:`classify_deliveries`."""
+    return classify_deliveries(feed.dropDuplicates(["event_id"]))
+
+
+def classify_deliveries(events: DataFrame) -> DataFrame:
+    """Every row with the parsed payload ``_v`` and ``reason`` (null when the
+    payload is usable); an event delivered twice stays twice.
 
     Reasons, first that applies: empty, malformed (not one complete JSON
     value), not_object, bad_op (op present and not upsert/delete),
     missing_review_id (missing, null, not a string or empty).
     """
-    events = feed.dropDuplicates(["event_id"])
     trimmed = trim_payload("payload")
     one_value = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
     parsed = events.withColumn("_t", trimmed).withColumn(

@@ -20,12 +20,14 @@ keyed merges keep the results exact instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revmine.sources import feed as feed_source
 from revmine.sources import tables
@@ -160,8 +162,7 @@ def current_reviews(spark: SparkSession, path: str, keep: str = "latest") -> Dat
 
 def upsert_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                   base: DataFrame | None = None, keep: str = "latest",
-                  select_events: Callable[[DataFrame], DataFrame] | None = None,
-                  after_batch: Callable[[], None] | None = None, until_done: bool = True):
+                  select_events: Callable[[DataFrame], DataFrame] | None = None, until_done: bool = True):
     """Keep a keyed review table current from the feed, batch by batch."""
     init_state(base, table_path, spark)
 
@@ -170,8 +171,6 @@ def upsert_stream(spark: SparkSession, source: str, table_path: str, checkpoint:
         if select_events is not None:
             events = select_events(events)
         merge_versions(spark, table_path, events, keep)
-        if after_batch is not None:
-            after_batch()
 
     return _run(feed_stream(spark, source), handle, checkpoint, until_done)
 
@@ -226,28 +225,58 @@ def business_rating_stream_job(spark: SparkSession, data_dir: str, root: str | N
     return current.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
 
 
-def _first_assignment_ranking(spark: SparkSession, state: str, k: int) -> DataFrame:
-    from revmine.operators.ranking import top_k
+def count_changes(events: DataFrame) -> DataFrame:
+    """(business_id, change) as a stream: what new events change in the number of reviews per business.
+
+    A review counts for the business of its earliest event by (arrived_at, event_id). The state store keeps that
+    event for each review. An earlier one that arrives later moves the review: -1 for the old business, +1 for the new.
+    """
+
+    def first_event(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get if state.exists else None
+        first = min([*([before] if before else []), *(row for b in batches for row in zip(b["at"].tolist(), b["event_id"].tolist(), b["business_id"]))])
+        if first != before:
+            state.update(first)
+        if before is None or first[2] != before[2]:
+            yield pd.DataFrame({"business_id": [first[2], *([before[2]] if before else [])], "change": [1, *([-1] if before else [])]})
+
+    keyed = events.select("review_id", F.unix_micros("arrived_at").alias("at"), "event_id", "business_id")
+    return keyed.groupBy("review_id").applyInPandasWithState(
+        first_event, "business_id string, change long", "at long, event_id long, business_id string", "update", GroupStateTimeout.NoTimeout)
+
 
-    counts = current_reviews(spark, state, "earliest").groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
-    ranked = top_k(counts, [F.desc("n_reviews"), F.asc("business_id")], k)
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "business_id", "n_reviews")
+COUNTS = "business_id string, n_reviews long"
+RANKING = "rank int, business_id string, n_reviews long"
 
 
 def streaming_top_businesses_job(spark: SparkSession, data_dir: str, k: int = 10, root: str | None = None) -> DataFrame:
     """Live top-k businesses by new reviews: each review counts for the
     business of its earliest upsert; the ranking table is rewritten after
-    every batch."""
-    root = root or _job_dirs(spark, "top_businesses")
-    state, ranking = f"{root}/state", f"{root}/ranking"
+    every batch.
 
-    def refresh() -> None:
-        _first_assignment_ranking(spark, state, k).write.mode("overwrite").parquet(ranking)
+    A batch reads its own events, the state of their reviews and one count per business, never earlier events.
+    """
+    from revmine.operators.ranking import top_k
 
-    upsert_stream(spark, feed_source_of(data_dir), state, f"{root}/checkpoint", keep="earliest",
-                  select_events=lambda e: e.where((F.col("op") == "upsert") & F.col("business_id").isNotNull()),
-                  after_batch=refresh)
-    return _first_assignment_ranking(spark, state, k)
+    root = root or _job_dirs(spark, "top_businesses")
+    ranking = f"{root}/ranking"
+    # batches write their counts in turns, so one that is repeated after a crash still finds those it began with
+    turns = [f"{root}/counts-{i}" for i in range(2)]
+    for path, schema in ((ranking, RANKING), (turns[0], COUNTS), (turns[1], COUNTS)):
+        _ensure_table(spark, path, T.StructType.fromDDL(schema))
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        before = spark.read.schema(COUNTS).parquet(turns[(batch_id + 1) % 2])
+        both = before.unionByName(changes.select("business_id", F.col("change").alias("n_reviews")))
+        both.groupBy("business_id").agg(F.sum("n_reviews").alias("n_reviews")).where("n_reviews > 0").write.mode("overwrite").parquet(turns[batch_id % 2])
+        best = top_k(spark.read.schema(COUNTS).parquet(turns[batch_id % 2]), [F.desc("n_reviews"), F.asc("business_id")], k)
+        best.select(F.col("rank").cast("int").alias("rank"), "business_id", "n_reviews").write.mode("overwrite").parquet(ranking)
+
+    events = feed_source.typed_events(feed_source.classify_deliveries(feed_stream(spark, feed_source_of(data_dir))))
+    query = (count_changes(events.where((F.col("op") == "upsert") & F.col("business_id").isNotNull())).writeStream.outputMode("update")
+             .foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(RANKING).parquet(ranking)
 
 
 def daily_business_reviews_stream_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -87,3 +87,21 @@ def test_upsert_goes_on_after_a_stop_and_replays_change_nothing(spark, scratch):
     streams.upsert_stream(spark, source, table, os.path.join(scratch, "lost-checkpoint"), base=base)
     got = {r.review_id: r.business_id for r in streams.current_reviews(spark, table).collect()}
     assert got == {"r1": "b2", "r3": "b2", "r8": "b8"}
+
+
+def test_top_businesses_follow_earlier_events_that_arrive_later(spark, scratch):
+    def review(eid, minute, review_id, business_id, **more):
+        return _event(eid, minute, {"review_id": review_id, "business_id": business_id, **more})
+
+    feed, root = os.path.join(scratch, "review_feed.parquet"), os.path.join(scratch, "run")
+
+    def deliver(*events):
+        spark.createDataFrame(list(events), tables.REVIEW_FEED).coalesce(1).write.mode("append").parquet(feed)
+        return [tuple(r) for r in streams.streaming_top_businesses_job(spark, scratch, k=2, root=root).orderBy("rank").collect()]
+
+    first = [review(1, 50, "r1", "a"), review(2, 51, "r2", "a"), review(3, 52, "r3", "b"), review(4, 53, "r4", None), review(5, 1, "r5", "b", op="delete")]
+    assert deliver(*first) == [(1, "a", 2), (2, "b", 1)]
+    # r1 was written for b first, r3 changes later; event 2 is delivered again; a tie in time goes to the lower event id
+    assert deliver(review(6, 10, "r1", "b"), review(7, 99, "r3", "c"), first[1]) == [(1, "b", 2), (2, "a", 1)]
+    assert deliver(review(0, 51, "r2", "c"), _event(8, 1, "{not json")) == [(1, "b", 2), (2, "c", 1)]
+    assert [tuple(r) for r in streams.streaming_top_businesses_job(spark, scratch, k=2, root=root).collect()] == [(1, "b", 2), (2, "c", 1)]
