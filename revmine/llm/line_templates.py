@@ -3,8 +3,8 @@
 Lines are parsed like log messages, by a tree of fixed depth: the number of words,
 then the leading words, then the closing ones. Words with digits, and all words
 between the ends, are variable fields. What reaches the same leaf is one template.
-A line of ``LONG`` words or more is also a template as a whole, with only its words
-with digits as fields: two texts hardly ever agree in so many words by chance, so
+A line of ``LONG`` words or more is also a template as a whole, with only its
+numbers as fields: two texts hardly ever agree in so many words by chance, so
 two unrelated documents are enough to make it boilerplate.
 
 A template is boilerplate if some documents that hold it are unrelated to each
@@ -34,7 +34,7 @@ GROUP = 1000
 
 
 def templates(line: Column) -> Column:
-    """The leaf that a line reaches and, of a long line, the hash of all its words; without words, nothing."""
+    """The leaf that a line reaches and, of a long line, the hash of it all; without words, nothing."""
     words = F.filter(F.split(line, r"\s+"), lambda w: w != "")
     field = lambda w: F.when(w.rlike("[0-9]"), F.lit("*")).otherwise(w)
 
@@ -43,7 +43,7 @@ def templates(line: Column) -> Column:
         # a line of numbers only has no fixed words: it is its own template
         fixed = F.coalesce(*(F.when(~e.rlike("[0-9]"), F.lit(True)) for e in ends))
         leaf = F.when(fixed, F.xxhash64(F.size(w), *map(field, ends))).otherwise(F.xxhash64(w))
-        return F.when(F.size(w) >= LONG, F.array(leaf, F.xxhash64(F.transform(w, field)))).when(F.size(w) > 0, F.array(leaf))
+        return F.when(F.size(w) >= LONG, F.array(leaf, F.xxhash64(F.regexp_replace(F.array_join(w, " "), "[0-9]+", "*")))).when(F.size(w) > 0, F.array(leaf))
 
     return F.get(F.transform(F.array(words), leaves), F.lit(0))
 
