@@ -1,6 +1,7 @@
 """Page text and url rules on hand-worked pages and urls made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from revmine.llm import page_text, url_rules
 
@@ -24,6 +25,42 @@ def test_the_site_decides_on_unnamed_elements(spark):
     assert found[100] == "Call us today"  # one page tells nothing about its site
 
 
+def texts_of(spark, bodies):
+    rows = [(i, f"http://site.example/{i}", f"<html><body>{body}") for i, body in enumerate(bodies)]
+    found = page_text.main_text(spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string").withColumn("host", F.lit("clash")))
+    return [r.text for r in found.orderBy("page_id").collect()][1:]
+
+
+def test_dull_branches_go_with_all_they_hold(spark):
+    # every page names the inner element anew, so only the branch around it can be compared
+    found = texts_of(spark, [f"<div class='x'><div class='x{i}'>Call us today</div></div><div class='y'><div class='y{i}'>Story {i}</div></div>" for i in range(8)])
+    assert found == [f"Story {i}" for i in range(8)]
+
+
+def test_varied_presentation_keeps_a_branch(spark):
+    # the texts are the same few everywhere; only the sequence of elements differs from page to page
+    def body(i, tags):
+        return f"<div class='x'>{''.join(f'<{tag} class=c{i}>Stir well</{tag}>' for tag in tags)}</div><div class='y'>Story {i}</div>"
+
+    varied = ["p", "pp", "ppp", ("h2", "p"), ("p", "h2"), ("h2", "p", "p"), ("p", "h2", "p"), ("h2", "h2")]
+    assert texts_of(spark, [body(i, tags) for i, tags in enumerate(varied)]) == ["\n".join([*["Stir well"] * len(tags), f"Story {i}"]) for i, tags in enumerate(varied)]
+    assert texts_of(spark, [body(i, "pp") for i in range(8)]) == [f"Story {i}" for i in range(8)]
+
+
+def test_two_pages_are_enough_and_repeated_pages_keep_their_text(spark):
+    assert texts_of(spark, ["<div>Call us</div><p>One", "<div>Call us</div><p>Two"]) == ["One", "Two"]
+    assert texts_of(spark, ["<p>One", "<p>One", "<p>One<!-- later -->"]) == ["One"] * 3
+
+
+def test_very_deep_and_very_long_pages(spark):
+    deep, long = "<div>x" * 20_000, "<p>word</p>" * 100_000
+    assert [len(t.split("\n")) for t in texts_of(spark, [deep, long])] == [20_000, 100_000]
+
+
+def test_no_pages(spark):
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 @pytest.mark.parametrize("body,text", [
     ("<article><p>One</p><svg viewBox='0 0 1 1'/><p>Two</p></article>", "One\nTwo"),
     ("<div class='layout has-sidebar'><article><p>One</p></article><div class='sidebar'>no</div></div>", "One"),
