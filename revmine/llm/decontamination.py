@@ -1,13 +1,14 @@
 """Finds test questions that leaked into training documents, edited copies included.
 
-1. Every run of ``SEED_WORDS`` words of a test item is a seed. Edits break many
-   seeds of a copy, and no one knows which, so an item keeps them all.
+1. Every run of ``SEED_WORDS`` words of a test item can be a seed. The documents
+   that hold it are counted. Common phrases are no seeds where the item has a much
+   rarer run nearby; as edits may break any run of a copy, all others stay.
 2. Documents meet items by seed. Where the words around a seed include too few of
-   the item's to reach the least score, as with common phrases, it ends there.
+   the item's to reach the least score, it ends there.
 3. The other passages are aligned with the item (Smith-Waterman). The score is the
    share of the item's words that the passage repeats in order, less its edits.
 
-The texts are read once, where they lie; no text is shuffled. Items are handled
+The texts are read twice, where they lie; no text is shuffled. Items are handled
 ``ITEMS`` at a time, which bounds what each task holds.
 """
 
@@ -26,6 +27,10 @@ from revmine.llm.corpus import ROW_KEY, own_columns, read, read_documents, text_
 SEED_WORDS = 4
 ITEMS = 20_000
 
+#: A run of words is common if more than this share of documents holds it, and ``RARER`` times as many as hold the rarest
+#: run of the same ``STRETCH`` words of the item.
+COMMON, RARER, STRETCH = 0.001, 10, 8
+
 _MATCH, _EDIT = 2, -1
 _PUNCTUATION = words.WHITE_SPACE.copy()
 _PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -66,24 +71,39 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 class Items:
     """Test items with their seeds."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: list[int], texts: pa.Array, least: float):
         data, at = words.buffers(texts)
         self.ids = ids
         h, row, _, _ = word_sequence(data[at[0]:at[-1]], at - at[0])
         self.words = np.split(h, np.searchsorted(row, np.arange(1, len(ids))))
         self.counts = [np.unique(own, return_counts=True) for own in self.words]
+        #: how far from its seed's place an item may begin, for items that repeat themselves
+        self.slack = np.zeros(len(self.words), np.int64)
         seeds, place = [], []
         for i, own in enumerate(self.words):
             n = min(SEED_WORDS, len(own))
             if n:
                 found, _ = words.shingles(own, np.zeros(len(own), np.int64), n)
-                seeds.append(found)
-                place.append(np.column_stack([np.full(len(found), i), np.arange(len(found)), np.full(len(found), n)]))
+                # a run that comes again soon needs no second seed
+                step = max(1, int((1 - least) * len(own)))
+                _, first = np.unique(np.column_stack([found, (np.arange(len(found)) // step).astype(np.uint64)]), axis=0, return_index=True)
+                self.slack[i] = step if len(first) < len(found) else 0
+                seeds.append(found[first])
+                place.append(np.column_stack([np.full(len(first), i), first, np.full(len(first), n)]))
         self.seeds = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         self.places = np.concatenate(place) if place else np.zeros((0, 3), np.int64)
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.places = self.seeds[order], self.places[order]
 
+    def leave_out_common(self, holders: np.ndarray, documents: int) -> None:
+        """Keeps the seeds that are rare, given how many documents hold each one."""
+        _, stretch = np.unique(np.column_stack([self.places[:, 0], self.places[:, 1] // STRETCH]), axis=0, return_inverse=True)
+        rarest = np.full(len(holders), np.iinfo(np.int64).max)
+        there = holders > 0
+        np.minimum.at(rarest, stretch[there], holders[there])
+        common = (holders > COMMON * documents) & (holders / RARER > rarest[stretch]) & (self.places[:, 2] == SEED_WORDS)
+        self.seeds, self.places = self.seeds[there & ~common], self.places[there & ~common]
+
     def shared(self, item: int, passage: np.ndarray) -> int:
         """How many words of an item the passage has, in any order: no alignment matches more."""
         known, counts = self.counts[item]
@@ -93,6 +113,8 @@ class Items:
     def hits(self, h: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word index, seed index) of every seed in a sequence of words."""
         at, seed = [], []
+        if not len(self.seeds):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         for n in np.unique(self.places[:, 2]):
             factors = words.mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
             count = len(h) - n + 1
@@ -109,6 +131,39 @@ class Items:
         return (np.concatenate(at), np.concatenate(seed)) if at else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
+def _joined(laid: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(document, item, first begin, last begin) of sorted places less than the item's length apart."""
+    group: list[int] = []
+    for doc, item, begin in laid.tolist():
+        if group and group[:2] == [doc, item] and begin - group[2] < len(items.words[item]):
+            group[3] = begin
+            continue
+        if group:
+            yield tuple(group)
+        group = [doc, item, begin, begin]
+    if group:
+        yield tuple(group)
+
+
+def _holders(docs: DataFrame, items: Items) -> np.ndarray:
+    """How many documents hold each seed."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, at in words.slices(batch.column("text")):
+                h, row, _, _ = word_sequence(data, at)
+                spots, seed = items.hits(h, row)
+                held = np.unique(np.column_stack([row[spots], np.searchsorted(items.seeds, items.seeds[seed])]), axis=0)
+                seed, n = np.unique(held[:, 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seed, pa.int64()), pa.array(n, pa.int64())], ["seed", "n"])
+
+    # one row for each seed, which ``ITEMS`` bounds
+    table = docs.select("text").mapInArrow(scan, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(len(items.seeds), np.int64)
+    holders[table.column("seed").to_numpy()] = table.column("n").to_numpy()
+    return holders[np.searchsorted(items.seeds, items.seeds)]
+
+
 def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,16 +172,16 @@ def _passages(docs: DataFrame, items: Items, least: float) -> DataFrame:
                 spots, seed = items.hits(h, row)
                 bounds = np.searchsorted(row, np.arange(end - first + 1))
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                # seeds that lay an item over the same words of a text ask for the same alignment
+                # where seeds lay an item over the same words, or over words less than its length apart, one alignment covers them
                 laid = np.unique(np.column_stack([row[spots], items.places[seed, 0], spots - items.places[seed, 1]]), axis=0)
-                for doc, item, begin in laid.tolist():
+                for doc, item, begin, last in _joined(laid, items):
                     own, known = items.words[item], best.get((doc, item), (0,))[0]
                     # a few words stand in any text by chance, so such an item has to be the whole text
                     if known == 1 or len(own) < SEED_WORDS and len(own) != bounds[doc + 1] - bounds[doc]:
                         continue
                     # a passage with more words between the item's scores less than ``least``
-                    added = int(_MATCH * (1 - least) * len(own)) + 1
-                    low, high = max(int(bounds[doc]), begin - added), min(int(bounds[doc + 1]), begin + len(own) + added)
+                    added = int(_MATCH * (1 - least) * len(own)) + 1 + int(items.slack[item])
+                    low, high = max(int(bounds[doc]), begin - added), min(int(bounds[doc + 1]), last + len(own) + added)
                     if items.shared(item, h[low:high]) < least * len(own):
                         continue
                     points, a, b = align(own, h[low:high])
@@ -157,10 +212,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> D
     keyed = with_row_key(docs.select("doc_id", text_or_empty().alias("text")))
     tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text")).distinct()
     blocks = max(1, -(-tests.count() // ITEMS))
-    found = None
+    documents, found = keyed.count(), None
     for block in range(blocks):
         table = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
-        items = Items(table.column("item_id").to_pylist(), table.column("text"))
+        items = Items(table.column("item_id").to_pylist(), table.column("text"), least)
+        items.leave_out_common(_holders(keyed, items), documents)
         if blocks == 1 or len(items.seeds):
             part = _passages(keyed, items, least)
             found = part if found is None else found.unionByName(part)

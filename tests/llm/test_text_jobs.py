@@ -10,6 +10,7 @@ import re
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,25 @@ def test_leaks_are_found_though_edited(spark, docs):
     assert decontamination.without_leaks(docs, tests).where("doc_id < 4").count() == 0
 
 
+def test_common_phrases_are_no_seeds(spark):
+    item, phrase = words(24, 30), "at the end of the day"
+    docs = spark.createDataFrame([(i, " ".join([*words(20, 600 + i), phrase, *words(20, 700 + i)])) for i in range(40)] + [(99, " ".join([*item[:12], phrase, *item[12:]]))], "doc_id long, text string")
+    items = decontamination.Items([1], pa.array([" ".join([*item[:12], phrase, *item[12:]])]), 0.5)
+    before = len(items.seeds)
+    items.leave_out_common(decontamination._holders(docs, items), docs.count())
+    assert len(items.seeds) == before - 3  # the phrase's own runs of four words
+    assert set(range(24 + 6 - 3)) - set(items.places[:, 1].tolist()) == {12, 13, 14}
+
+
+def test_repetitive_items_and_texts(spark):
+    tests = spark.createDataFrame([(1, "ha " * 300 + "oh"), (2, "ha " * 300)], "item_id long, text string")
+    began = time.time()
+    found = decontamination.leaked_items(spark.createDataFrame([(1, "ha " * 20_000), (2, "ha " * 200 + "oh"), (3, "oh ha oh")], "doc_id long, text string"), tests)
+    scores = {(r.doc_id, r.item_id): round(r.score, 2) for r in found.collect()}
+    assert scores == {(1, 1): 1.0, (1, 2): 1.0, (2, 1): 0.67, (2, 2): 0.67}
+    assert time.time() - began < 60
+
+
 def test_very_short_items_have_to_be_the_whole_text(spark):
     tests = spark.createDataFrame([(1, "Yes"), (2, "not so fast")], "item_id long, text string")
     rows = [(1, "yes, we can"), (2, "yes"), (3, "Not so fast!"), (4, "he said not so fast and left"), (5, "")]
