@@ -54,11 +54,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Logistic weights of ``text_shape``, from at most ``SAMPLE`` labelled documents (doc_id, quality 0 or 1)."""
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    table = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").toArrow()
-    x = [text_shape(data, at) for _, _, data, at in words.slices(table.column("text"))]
-    if not x:
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, at in words.slices(batch.column("text")):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), pa.array(text_shape(data, at).tolist(), pa.list_(pa.float64()))], ["doc_id", "quality", "shape"])
+
+    # the texts stay in their tasks; repeated ids must not add to the sample
+    shapes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").mapInArrow(
+        measure, "doc_id long, quality double, shape array<double>")
+    table = shapes.orderBy(F.xxhash64("doc_id"), "doc_id", "shape").limit(SAMPLE).toArrow()
+    if not len(table):
         return np.zeros(text_shape(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1])
-    x = np.concatenate(x)
+    x = np.array(table.column("shape").to_pylist())
     return fit_logistic(x, table.column("quality").to_numpy(), np.ones(len(x)), ridge=0.01)
 
 
