@@ -221,18 +221,20 @@ def _child(number: int) -> Column:
     return F.xxhash64("node", place, F.substring("sketch", place + 1, F.lit(1)))
 
 
-def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect similar sets of ``sets`` (set_id, row, roots, sketch)."""
+def similar_teams(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """(set_id, team): which of ``sets`` (set_id, row, roots, sketch) similar sets connect; those linked with none are left out."""
     sketches = sets.select("set_id", "sketch")
     # kept in place by row key, so that each round only moves the texts that it compares
     texts = with_row_key(docs).select(*ROW_KEY, "text").repartition(*ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     rooted = sets.select("set_id", F.posexplode("roots").alias("place", "node"))
-    fresh, again, links = rooted.where(F.col("place") < ROOTS).select("node", "set_id"), None, None
+    fresh, again, teams, links = rooted.where(F.col("place") < ROOTS).select("node", "set_id"), None, None, None
     while True:
         if links is None:
             teamed = lambda nodes: nodes.withColumn("team", F.col("set_id"))
         else:
-            teams = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("team"))
+            # a team stands for all links found before
+            known = links if teams is None else links.unionByName(teams.select(F.col("set_id").alias("src"), F.col("team").alias("dst")))
+            teams = connected_components(known).select(F.col("node").alias("set_id"), F.col("component").alias("team"))
             teamed = lambda nodes: nodes.join(teams, "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
         planned = lambda nodes: nodes.join(_search_plan(nodes), "node")
         parts = [] if fresh is None else [planned(teamed(fresh))]
@@ -245,13 +247,13 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
         members = materialize(reduce(DataFrame.unionByName, parts))
         if links is not None and not members.limit(1).count():
             texts.unpersist()
-            return links
+            return teams
         likely = _likely(_dealt(members).join(sketches, "set_id"), percent)
         found = materialize(_confirmed(texts, likely.join(sets.select("set_id", "row.*"), "set_id"), n, percent).distinct())
         again = members.where("not settled").select("node", "set_id")
         # after the first tree, what it could not join is sought in all others at once
         fresh = rooted.where(F.col("place") >= ROOTS).select("node", "set_id") if links is None else None
-        links = found if links is None else links.unionByName(found)
+        links = found
 
 
 def near_duplicates(docs: DataFrame, n: int = 4, percent: int = 80) -> DataFrame:
@@ -267,8 +269,7 @@ def near_duplicates(docs: DataFrame, n: int = 4, percent: int = 80) -> DataFrame
     full = scanned.where("set_id is not null")
     sets = materialize(full.groupBy("set_id").agg(
         F.min("doc_id").alias("low"), F.min(F.struct(*ROW_KEY)).alias("row"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")))
-    teams = connected_components(set_links(docs, sets, n, percent)).select(F.col("node").alias("set_id"), F.col("component").alias("team"))
-    teamed = sets.select("set_id", "low").join(teams, "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
+    teamed = sets.select("set_id", "low").join(similar_teams(docs, sets, n, percent), "set_id", "left").withColumn("team", F.coalesce("team", "set_id"))
     lowest = teamed.groupBy("team").agg(F.min("low").alias("component_id"))
     grouped = full.select(*ROW_KEY, "doc_id", "n_shingles", "set_id").join(teamed.join(lowest, "team").select("set_id", "component_id"), "set_id").drop("set_id")
     alone = scanned.where("set_id is null").select(*ROW_KEY, "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
