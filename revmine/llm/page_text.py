@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.llm.corpus import read
+from revmine.session import materialize
 
 #: The importance (0 to 1) that some node of a branch needs for the branch to stay.
 LEAST_IMPORTANCE = 0.3
@@ -28,6 +29,8 @@ LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
 #: Elements nested deeper count as part of the one at this depth.
 DEPTH = 100
+#: Characters of dull branches, over all hosts, up to which every task gets them all and no page is shuffled.
+BROADCAST_CHARS = 10_000_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -264,7 +267,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = [_kept(page or "", set(dull or ())) for page, dull in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    dull = dull_branches(pages).withColumnRenamed("host", "_host")
+    dull = materialize(dull_branches(pages).withColumnRenamed("host", "_host"))
+    chars = dull.agg(F.sum(F.length("_host") + F.length(F.array_join("paths", _STEP)))).first()[0] or 0
+    if chars <= BROADCAST_CHARS:
+        dull = F.broadcast(dull)
     return pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html", _host().alias("_host")).join(dull, "_host", "left").select(
         "page_id", "url", "html", "paths").mapInArrow(extract, "page_id long, url string, text string")
 

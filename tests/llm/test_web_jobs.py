@@ -31,7 +31,9 @@ def texts_of(spark, bodies):
     return [r.text for r in found.orderBy("page_id").collect()][1:]
 
 
-def test_dull_branches_go_with_all_they_hold(spark):
+@pytest.mark.parametrize("most", [page_text.BROADCAST_CHARS, 0])
+def test_dull_branches_go_with_all_they_hold(spark, monkeypatch, most):
+    monkeypatch.setattr(page_text, "BROADCAST_CHARS", most)
     # every page names the inner element anew, so only the branch around it can be compared
     found = texts_of(spark, [f"<div class='x'><div class='x{i}'>Call us today</div></div><div class='y'><div class='y{i}'>Story {i}</div></div>" for i in range(8)])
     assert found == [f"Story {i}" for i in range(8)]
