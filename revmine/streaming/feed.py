@@ -34,11 +34,13 @@ from revmine.sources import tables
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
 LATENESS_HOURS = 48
+# A batch takes files up to this size (at least one): every batch has a fixed cost, so their number must follow the feed's size, not its files.
+BATCH_BYTES = 256 << 20
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw feed as a stream from a folder or glob of Parquet files."""
-    return (spark.readStream.schema(tables.REVIEW_FEED).option("maxFilesPerTrigger", files_per_batch)
+def feed_stream(spark: SparkSession, source: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The raw feed as a stream from a folder or glob of Parquet files, ``BATCH_BYTES`` a batch unless told otherwise."""
+    return (spark.readStream.schema(tables.REVIEW_FEED).option("maxBytesPerTrigger", bytes_per_batch or BATCH_BYTES)
             .parquet(source))
 
 

@@ -5,6 +5,7 @@ import datetime
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from revmine.sources import feed as feed_source
@@ -13,6 +14,11 @@ from revmine.streaming import feed as streams
 from tests.helpers import rows
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def _event(eid, minute, payload):
     at = datetime.datetime(2021, 6, 1, 12, 0, 0) + datetime.timedelta(minutes=minute)
     return (eid, at, payload if isinstance(payload, str) else json.dumps(payload))
@@ -105,3 +111,16 @@ def test_top_businesses_follow_earlier_events_that_arrive_later(spark, scratch):
     assert deliver(review(6, 10, "r1", "b"), review(7, 99, "r3", "c"), first[1]) == [(1, "b", 2), (2, "a", 1)]
     assert deliver(review(0, 51, "r2", "c"), _event(8, 1, "{not json")) == [(1, "b", 2), (2, "c", 1)]
     assert [tuple(r) for r in streams.streaming_top_businesses_job(spark, scratch, k=2, root=root).collect()] == [(1, "b", 2), (2, "c", 1)]
+
+
+def test_many_small_files_make_one_batch(spark, scratch, monkeypatch):
+    source = write_feed_files(spark, os.path.join(scratch, "feed"), [[e] for e in EVENTS[:4]])
+
+    def batches(name):
+        sizes = []
+        streams._run(streams.feed_stream(spark, source), lambda batch, i: sizes.append(batch.count()), os.path.join(scratch, name))
+        return sizes
+
+    assert batches("one-each") == [1, 1, 1, 1]
+    monkeypatch.undo()
+    assert batches("together") == [4]
