@@ -70,8 +70,9 @@ def classify_deliveries(events: DataFrame) -> DataFrame:
     """
     trimmed = trim_payload("payload")
     one_value = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
-    parsed = events.withColumn("_t", trimmed).withColumn(
-        "_v", F.when(one_value, F.coalesce(F.try_parse_json(F.col("_t")), _last_of_each_key(F.col("_t")))))
+    value = F.when(one_value, F.coalesce(F.try_parse_json(F.col("_t")), _last_of_each_key(F.col("_t"))))
+    # a filter on the reason moves below plain columns and would parse the payload once for every use; it stays above explode
+    parsed = events.withColumn("_t", trimmed).select("*", F.explode(F.array(value)).alias("_v"))
     op_present = _get("op").isNotNull()
     op_ok = (_type_of("op") == "STRING") & _get("op", "string").isin("upsert", "delete")
     rid_ok = (_type_of("review_id") == "STRING") & (F.coalesce(_get("review_id", "string"), F.lit("")) != "")

@@ -124,3 +124,8 @@ def test_many_small_files_make_one_batch(spark, scratch, monkeypatch):
     assert batches("one-each") == [1, 1, 1, 1]
     monkeypatch.undo()
     assert batches("together") == [4]
+
+
+def test_payloads_are_parsed_once(spark):
+    events = feed_source.parse_feed(spark.createDataFrame(EVENTS, tables.REVIEW_FEED))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
