@@ -12,6 +12,7 @@ from revmine.operators.baskets import basket_members, build_baskets
 from revmine.operators.closed import closed_frequent_itemsets
 from revmine.operators.itemsets import closed_itemsets
 from revmine.plans.mining import sampled_frequent_itemsets
+from revmine.session import materialize
 
 baskets_strategy = st.lists(
     st.sets(st.sampled_from(["a", "b", "c", "d", "e", "f", "A", "10", "9"]), min_size=0, max_size=6),
@@ -135,3 +136,20 @@ def test_itemsets_of_a_sample_are_complete_or_say_so(spark):
 
 def got_rows(found):
     return sorted((",".join(r["items"]), r["support"]) for r in found)
+
+
+def test_pairs_alone_store_no_occurrences_of_pairs(spark, monkeypatch):
+    stored = []
+
+    def note(df):
+        stored.append(df.columns)
+        return materialize(df)
+
+    monkeypatch.setattr(apriori, "materialize", note)
+    members = as_members(spark, [{"a", "b", "c"}, {"a", "b"}, {"b", "c"}])
+    assert got(apriori.apriori(members, 2, max_size=2)) == [("a", 2), ("a,b", 2), ("b", 3), ("b,c", 2), ("c", 2)]
+    # rows that stand for an itemset in a basket carry numbers only, and the last level has none
+    assert not [c for c in stored if "_basket" in c and "_set" in c]
+    stored.clear()
+    assert got(apriori.apriori(members, 2, max_size=3)) == [("a", 2), ("a,b", 2), ("b", 3), ("b,c", 2), ("c", 2)]
+    assert [c for c in stored if "_basket" in c and "_set" in c] == [["_basket", "_set", "_last", "_fan"]]
