@@ -12,6 +12,11 @@ Nothing is compared all-against-all.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +65,59 @@ def jaccard_join(members: DataFrame, threshold: float, min_overlap: int = 1,
     jac = F.col("n_common") / (F.col("_na") + F.col("_nb") - F.col("n_common"))
     return shared.select("set_a", "set_b", "n_common", jac.alias("jaccard")).where(
         (F.col("jaccard") >= threshold - 1e-12) & (F.col("n_common") >= min_overlap))
+
+
+#: Min-hashes that two sets must share in one band to be compared.
+BAND_ROWS = 5
+#: How likely two sets right at the threshold may miss every band.
+MISS = 1e-11
+
+
+def _with_bands(batches: Iterator[pa.RecordBatch], bands_each: int) -> Iterator[pa.RecordBatch]:
+    """(kind, n, bands) for each (kind, tokens): one hash for each band of min-hashes."""
+    every = np.random.default_rng(11).integers(1, 1 << 32, (bands_each, BAND_ROWS, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+    for batch in batches:
+        tokens = batch.column("tokens")
+        at = tokens.offsets.to_numpy()
+        if len(at) < 2:
+            continue
+        small = (tokens.values.to_numpy(zero_copy_only=False)[at[0]:at[-1]].view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+        bands = np.empty((len(at) - 1, bands_each), np.uint64)
+        for b, factors in enumerate(every):
+            total = np.full(len(at) - 1, b + 1, np.uint64)
+            for times, plus in factors:
+                h = small * times + plus
+                h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+                total = (total ^ np.minimum.reduceat(h, at[:-1] - at[0])) * np.uint64(0x9E3779B97F4A7C15)
+                total ^= total >> np.uint64(29)
+            bands[:, b] = total
+        offsets = pa.array(np.arange(len(at)) * bands_each, pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("kind"), pa.array(np.diff(at).astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64)))],
+            ["kind", "n", "bands"])
+
+
+def near_equal_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of sets (``set_a < set_b``) with Jaccard >= ``threshold``, for sets whose members are all common.
+
+    ``sets``: set_id and ``tokens``, an array of distinct 64-bit hashes; empty sets pair with nothing. Where every
+    member is in many sets, one shared member says little, so sets meet only if they agree in a band of min-hashes.
+    There are so many bands that a pair at the threshold misses all of them with a probability of ``MISS``: 64 at 0.8,
+    and far more at low thresholds. Pairs that meet are compared on their whole sets. Equal sets are compared once, and their ids put in at the end.
+    """
+    members = materialize(sets.select("set_id", F.sort_array("tokens").alias("tokens"))).where(F.size("tokens") > 0).select(
+        "set_id", F.xxhash64("tokens").alias("kind"), "tokens")
+    kinds = materialize(members.select("kind", "tokens").dropDuplicates(["kind"]))
+    bands_each = math.ceil(math.log(MISS) / math.log1p(-threshold ** BAND_ROWS)) if threshold < 1 else 1
+    banded = kinds.mapInArrow(lambda batches: _with_bands(batches, bands_each), "kind long, n int, bands array<long>").select("kind", "n", F.explode("bands").alias("band"))
+    a, b = (banded.select("band", F.col("kind").alias(f"kind_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    near = (F.col("n_b") >= F.col("n_a") * threshold - 1e-9) & (F.col("n_a") >= F.col("n_b") * threshold - 1e-9)
+    met = a.join(b, "band").where((F.col("kind_a") < F.col("kind_b")) & near).select("kind_a", "kind_b").distinct()
+    tokens_a, tokens_b = (kinds.select(F.col("kind").alias(f"kind_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    similar = met.join(tokens_a, "kind_a").join(tokens_b, "kind_b").select(
+        "kind_a", "kind_b", (common / (F.size("tokens_a") + F.size("tokens_b") - common)).alias("jaccard")).where(F.col("jaccard") >= threshold - 1e-12)
+    ids_a, ids_b = (members.select(F.col("kind").alias(f"kind_{x}"), F.col("set_id").alias(f"id_{x}")) for x in "ab")
+    between = materialize(similar).join(ids_a, "kind_a").join(ids_b, "kind_b").select("id_a", "id_b", "jaccard")
+    within = ids_a.join(ids_b, F.col("kind_a") == F.col("kind_b")).where("id_a < id_b").select("id_a", "id_b", F.lit(1.0).alias("jaccard"))
+    return between.unionByName(within).select(F.least("id_a", "id_b").alias("set_a"), F.greatest("id_a", "id_b").alias("set_b"), "jaccard")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.functions import fold_case, nfc_frame, text_length
-from revmine.operators.similarity import jaccard_join
+from revmine.operators.similarity import jaccard_join, near_equal_sets
 from revmine.operators.sketches import heavy_hitters, sample_per_group
 from revmine.plans.statistics import distinct_reviews
 from revmine.sources import tables
@@ -83,20 +83,25 @@ def text_words(text):
     return F.filter(F.split(text, r"(?U)\s+"), lambda x: x != "")
 
 
+def review_shingles(reviews: DataFrame) -> DataFrame:
+    """(review_id, _sh): the 3-word shingles of each review's text, normalised and case-folded."""
+    return (nfc_frame(distinct_reviews(reviews, ["text"]), "text", "_n")
+            # explode keeps the words a column: a plain one would be put into every run, and the text split again for each
+            .select("review_id", F.explode(F.array(text_words(fold_case("_n")))).alias("_w"))
+            .select("review_id", shingles("_w").alias("_sh")))
+
+
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Review pairs whose 3-word shingle sets have Jaccard >= ``threshold``.
 
     Texts are NFC-normalised and case-folded, split on white space, and cut
     into runs of three words. Shingles are compared by their 64-bit hash,
     which keeps the join narrow; two different shingles sharing a hash is
-    vanishingly unlikely.
+    vanishingly unlikely. Reviews share a small vocabulary, so most runs
+    stand in many of them and reviews are brought together by min-hashes.
     """
-    d = (nfc_frame(distinct_reviews(reviews, ["text"]), "text", "_n")
-         .select("review_id", text_words(fold_case("_n")).alias("_w"))
-         .select("review_id", shingles("_w").alias("_sh")))
-    members = d.select(F.col("review_id").alias("set_id"), F.explode("_sh").alias("_s")).select(
-        "set_id", F.xxhash64("_s").alias("token")).distinct()
-    pairs = jaccard_join(members, threshold)
+    hashes = F.array_distinct(F.transform("_sh", lambda s: F.xxhash64(s)))
+    pairs = near_equal_sets(review_shingles(reviews).select(F.col("review_id").alias("set_id"), hashes.alias("tokens")), threshold)
     return pairs.select(F.col("set_a").alias("review_a"), F.col("set_b").alias("review_b"), "jaccard")
 
 

@@ -3,11 +3,12 @@ Inputs built here are made up for the tests."""
 
 import itertools
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from revmine.operators.similarity import jaccard_join
+from revmine.operators.similarity import jaccard_join, near_equal_sets
 from revmine.operators.sketches import heavy_hitters, sample_per_group
 from revmine.plans import approx, graph, learn
 from revmine.sources import tables
@@ -47,6 +48,29 @@ def test_jaccard_join_matches_brute_force(spark):
         assert got == want
 
 
+def test_near_equal_sets_match_brute_force(spark):
+    draw = random.Random(3)
+    sets = {}
+    for family in range(12):
+        core = draw.sample(range(400), 60)
+        for copy in range(8):
+            sets[f"{copy}-{family}"] = frozenset(core[copy * 2 % 14:] + draw.sample(range(400), copy // 2))
+    sets |= {"same": sets["3-4"], "one": frozenset([7]), "another": frozenset([7]), "empty": frozenset(), "none": frozenset()}
+    df = spark.createDataFrame([(k, [*v]) for k, v in sets.items()], "set_id string, tokens array<long>").select(
+        "set_id", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens"))
+    want = {(x, y): len(sets[x] & sets[y]) / len(sets[x] | sets[y]) for x, y in itertools.combinations(sorted(sets), 2) if sets[x] | sets[y]}
+    got = [(r.set_a, r.set_b, r.jaccard) for r in near_equal_sets(df, 0.8).collect()]
+    assert sorted(got) == sorted((x, y, j) for (x, y), j in want.items() if j >= 0.8)
+    assert len(got) > 50
+
+
+def test_texts_are_split_once_for_all_shingles(spark):
+    reviews = spark.createDataFrame([("r1", "Good food and good wine")], "review_id string, text string")
+    runs = approx.review_shingles(reviews).select(F.explode("_sh"))
+    # once for plain texts and once for those that are normalised first
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 2
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "c")]
     nodes = ["a", "b", "c", "d", "e"]
