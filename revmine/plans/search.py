@@ -6,7 +6,7 @@ parts of the files that hold its words, whatever the size of the index. Common w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revmine.functions import word_tokens
@@ -17,13 +17,23 @@ from revmine.sources import tables
 QUERIES = {1: "cold coffee, rude staff", 2: "best noodle soup", 3: "CLEAN table friendly service"}
 
 
+def _word_counts(words: Column) -> Column:
+    """The distinct words of a sorted array, each with how often it is there."""
+    starts = F.filter(F.transform(words, lambda w, i: F.when((i == 0) | (F.get(words, i - 1) != w), F.struct(w.alias("word"), i.alias("at")))), lambda s: s.isNotNull())
+    # the inner array holds one element, so that the starts are found once and not for every word
+    return F.flatten(F.transform(F.array(starts), lambda found: F.transform(found, lambda s, i: F.struct(
+        s["word"].alias("word"), (F.coalesce(F.get(found, i + 1)["at"], F.size(words)) - s["at"]).alias("times")))))
+
+
 def build_index(reviews: DataFrame, path: str) -> None:
-    """Store the index of all reviews at ``path``: ``postings`` (word, review_id, times, words) and ``size`` (reviews, words)."""
-    texts = distinct_reviews(reviews, ["text"]).select("review_id", word_tokens(F.coalesce("text", F.lit(""))).alias("words"))
-    words = texts.select("review_id", F.size("words").alias("words"), F.explode("words").alias("word"))
-    postings = words.groupBy("word", "review_id", "words").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    postings.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id").write.parquet(f"{path}/postings")
-    texts.agg(F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words")).write.parquet(f"{path}/size")
+    """Store the index of all reviews at ``path``: ``reviews`` (number, review_id, text), ``postings`` (word, number, times, words)
+    and ``size`` (reviews, words). Postings name a review by its number, which takes less room than its id."""
+    spark = reviews.sparkSession
+    distinct_reviews(reviews, ["text"]).select(F.monotonically_increasing_id().alias("number"), "review_id", F.coalesce("text", F.lit("")).alias("text")).write.parquet(f"{path}/reviews")
+    texts = spark.read.parquet(f"{path}/reviews").select("number", F.explode(F.array(F.sort_array(word_tokens("text")))).alias("sorted"))
+    postings = texts.select("number", F.size("sorted").alias("words"), F.inline(_word_counts(F.col("sorted")))).select("word", "number", "times", "words")
+    postings.repartitionByRange("word", "number").sortWithinPartitions("word", "number").write.parquet(f"{path}/postings")
+    texts.agg(F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size("sorted")), F.lit(0)).alias("words")).write.parquet(f"{path}/size")
 
 
 def search(spark: SparkSession, path: str, queries: dict[int, str], k: int = 10) -> DataFrame:
@@ -41,9 +51,12 @@ def search(spark: SparkSession, path: str, queries: dict[int, str], k: int = 10)
     mean = size.words / size.reviews if size.words else 1.0
     part = F.col("weight") * 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("words") / F.lit(mean))
     # one row for each word of the queries
-    scores = postings.join(F.broadcast(weights), "word").groupBy("query_no", "review_id").agg(F.round(F.sum(part), 6).alias("score"))
+    scores = postings.join(F.broadcast(weights), "word").groupBy("query_no", "number").agg(F.round(F.sum(part), 6).alias("score"))
+    # ids decide between equal scores, so all reviews that score as well as the last one stay until theirs are known
+    best = scores.withColumn("_r", F.rank().over(Window.partitionBy("query_no").orderBy(F.desc("score")))).where(F.col("_r") <= k)
+    named = best.join(spark.read.parquet(f"{path}/reviews").select("number", "review_id"), "number")
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "review_id"))
-    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select("query_no", "rank", "review_id", "score")
+    return named.withColumn("rank", rank).where(F.col("rank") <= k).select("query_no", "rank", "review_id", "score")
 
 
 def review_text_search_job(spark: SparkSession, data_dir: str, queries: dict[int, str] | None = None, k: int = 10, index: str | None = None) -> DataFrame:

@@ -81,6 +81,19 @@ def test_search_ranks_short_texts_with_rare_words_first(spark, scratch):
     assert search.search(spark, f"{scratch}/index", {1: "absent"}).count() == 0
 
 
+def test_postings_name_reviews_by_number(spark, scratch):
+    made = spark.createDataFrame([(i, "u", "b", 5.0, 0, 0, 0, t, "") for i, t in (("x", "b a B c b"), ("y", "a"), ("z", ""))], tables.REVIEWS)
+    search.build_index(made, f"{scratch}/index")
+    postings = spark.read.parquet(f"{scratch}/index/postings")
+    assert dict(postings.dtypes) == {"word": "string", "number": "bigint", "times": "int", "words": "int"}
+    named = postings.join(spark.read.parquet(f"{scratch}/index/reviews"), "number").select("review_id", "word", "times", "words")
+    assert rows(named) == [("x", "a", 1, 5), ("x", "b", 3, 5), ("x", "c", 1, 5), ("y", "a", 1, 1)]
+    # equal scores: the smaller ids win, whatever the numbers
+    same = spark.createDataFrame([(i, "u", "b", 5.0, 0, 0, 0, "tea", "") for i in "dbeac"], tables.REVIEWS)
+    search.build_index(same, f"{scratch}/same")
+    assert [r.review_id for r in search.search(spark, f"{scratch}/same", {1: "tea"}, k=2).orderBy("rank").collect()] == ["a", "b"]
+
+
 def test_sequences_keep_their_order(spark):
     made = [("u1", "a", 1), ("u1", "b", 2), ("u1", "c", 3), ("u2", "a", 1), ("u2", "c", 5), ("u2", "b", 4), ("u3", "b", 1), ("u3", "a", 1), ("u3", "c", 2)]
     visits = spark.createDataFrame(made, "user_id string, item string, at long")
