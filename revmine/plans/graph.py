@@ -8,6 +8,7 @@ with thousands of friends only adds rows to a partial aggregate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +46,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = materialize(edges.join(out, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")))
-    ranks = materialize(nodes.join(out.select(F.col("src").alias("node"), "_deg"), "node", "left").select(
-        "node", F.col("_deg").isNull().alias("_dangling"), F.lit(1.0 / n).alias("rank")))
+    # every round sends a row along each edge: nodes are numbered to keep it narrow, and the edges stay where their source is
+    ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")))
+    from_id = materialize(edges.join(ids.select(F.col("node").alias("src"), F.col("id").alias("from")), "src").select("from", "dst"))
+    out = from_id.groupBy("from").agg(F.count(F.lit(1)).alias("_deg"))
+    places = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = from_id.join(ids.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst").select("from", "to").repartition(
+        places, "from").sortWithinPartitions("from").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = materialize(ids.join(out, F.col("id") == F.col("from"), "left").select("id", "_deg", F.lit(1.0 / n).alias("rank")))
+    unsent = F.coalesce(F.sum(F.when(F.col("_deg").isNull(), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(unsent).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.where("_dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        received = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+        shares = ranks.where(F.col("_deg").isNotNull()).select(F.col("id").alias("from"), (F.col("rank") / F.col("_deg")).alias("_share"))
+        received = links.join(shares, "from").groupBy("to").agg(F.sum("_share").alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(received.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "_dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"))
-        new = materialize(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        new = materialize(ranks.join(received, F.col("id") == F.col("to"), "left").select(
+            "id", "_deg", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), F.col("rank").alias("_old")))
+        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), unsent).first()
         ranks = new.drop("_old")
         if delta < tol:
-            return ranks.select("node", "rank")
+            links.unpersist()
+            return ids.join(ranks, "id").select("node", "rank")
     raise RuntimeError(f"PageRank still changes by {delta} after {max_rounds} rounds")
 
 

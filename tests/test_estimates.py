@@ -115,3 +115,13 @@ def test_models_beat_their_baselines(spark, data_root):
     scores, s = learn.review_sentiment_classifier(tables.reviews(spark, d))
     assert s["accuracy"] >= 0.8 and s["auc"] >= 0.85
     assert scores.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
+
+
+def test_pagerank_rounds_carry_numbers_only(spark, monkeypatch):
+    from revmine.plans import graph
+
+    frames, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: frames.append(df) or store(df))
+    graph.pagerank(spark.createDataFrame([("a",), ("b",)], "node string"), spark.createDataFrame([("a", "b")], "src string, dst string"), tol=0.1)
+    rounds = [df for df in frames if "_old" in df.columns]
+    assert rounds and all(kind in ("bigint", "double") for df in rounds for _, kind in df.dtypes)
