@@ -20,14 +20,12 @@ keyed merges keep the results exact instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revmine.sources import feed as feed_source
 from revmine.sources import tables
@@ -230,21 +228,18 @@ def business_rating_stream_job(spark: SparkSession, data_dir: str, root: str | N
 def count_changes(events: DataFrame) -> DataFrame:
     """(business_id, change) as a stream: what new events change in the number of reviews per business.
 
-    A review counts for the business of its earliest event by (arrived_at, event_id). The state store keeps that
-    event for each review. An earlier one that arrives later moves the review: -1 for the old business, +1 for the new.
+    A review counts for the business of its earliest event by (arrived_at, event_id). An earlier one that arrives
+    later moves the review: -1 for the old business, +1 for the new. The state store keeps time, id and business of
+    each review's events, with the time of their batch, which stays the same if the batch is repeated.
     """
-
-    def first_event(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
-        first = min([*([before] if before else []), *(row for b in batches for row in zip(b["at"].tolist(), b["event_id"].tolist(), b["business_id"]))])
-        if first != before:
-            state.update(first)
-        if before is None or first[2] != before[2]:
-            yield pd.DataFrame({"business_id": [first[2], *([before[2]] if before else [])], "change": [1, *([-1] if before else [])]})
-
-    keyed = events.select("review_id", F.unix_micros("arrived_at").alias("at"), "event_id", "business_id")
-    return keyed.groupBy("review_id").applyInPandasWithState(
-        first_event, "business_id string, change long", "at long, event_id long, business_id string", "update", GroupStateTimeout.NoTimeout)
+    now = F.current_timestamp()
+    event = F.struct(F.unix_micros("arrived_at").alias("at"), "event_id", "business_id")
+    seen = events.select("review_id", F.struct(event.alias("event"), now.alias("batch")).alias("e")).groupBy("review_id").agg(F.collect_set("e").alias("seen"))
+    first = seen.select(F.array_min("seen.event")["business_id"].alias("new"),
+                        F.array_min(F.filter("seen", lambda e: e["batch"] != now)["event"])["business_id"].alias("old"))
+    changes = F.array(F.struct(F.col("new").alias("business_id"), F.lit(1).cast("long").alias("change")),
+                      F.struct(F.col("old").alias("business_id"), F.lit(-1).cast("long").alias("change")))
+    return first.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline(changes)).where(F.col("business_id").isNotNull())
 
 
 COUNTS = "business_id string, n_reviews long"
@@ -274,7 +269,7 @@ def streaming_top_businesses_job(spark: SparkSession, data_dir: str, k: int = 10
         best = top_k(spark.read.schema(COUNTS).parquet(turns[batch_id % 2]), [F.desc("n_reviews"), F.asc("business_id")], k)
         best.select(F.col("rank").cast("int").alias("rank"), "business_id", "n_reviews").write.mode("overwrite").parquet(ranking)
 
-    events = feed_source.typed_events(feed_source.classify_deliveries(feed_stream(spark, feed_source_of(data_dir))))
+    events = feed_source.typed_events(feed_source.classify_deliveries(feed_stream(spark, feed_source_of(data_dir)).repartition("event_id")))
     query = (count_changes(events.where((F.col("op") == "upsert") & F.col("business_id").isNotNull())).writeStream.outputMode("update")
              .foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -129,3 +129,9 @@ def test_many_small_files_make_one_batch(spark, scratch, monkeypatch):
 def test_payloads_are_parsed_once(spark):
     events = feed_source.parse_feed(spark.createDataFrame(EVENTS, tables.REVIEW_FEED))
     assert events._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_changes_of_counts_are_found_without_a_call_per_review(spark):
+    changes = streams.count_changes(feed_source.parse_feed(spark.createDataFrame(EVENTS[:2], tables.REVIEW_FEED)))
+    assert "InPandas" not in changes._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(changes) == [("b1", 1), ("b1", 1)]
