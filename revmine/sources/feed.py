@@ -80,7 +80,7 @@ def classify_deliveries(events: DataFrame) -> DataFrame:
         F.when(F.col("_t") == "", F.lit("empty"))
         .when(F.col("payload").isNull(), F.lit("empty"))
         .when(F.col("_v").isNull(), F.lit("malformed"))
-        .when(~F.schema_of_variant("_v").startswith("OBJECT"), F.lit("not_object"))
+        .when(~F.col("_t").startswith("{"), F.lit("not_object"))
         .when(op_present & ~op_ok, F.lit("bad_op"))
         .when(~rid_ok, F.lit("missing_review_id"))
     )

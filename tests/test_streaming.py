@@ -131,6 +131,14 @@ def test_payloads_are_parsed_once(spark):
     assert events._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_payloads_are_judged_without_patterns_or_whole_schemas(spark):
+    made = [_event(1, 0, ' \t{"review_id": "r"}\r\n'), _event(2, 0, ' ["review_id"]'), _event(3, 0, '"{"'), _event(4, 0, "null"), _event(5, 0, "{} {}")]
+    judged = feed_source.classify(spark.createDataFrame(made, tables.REVIEW_FEED))
+    assert {r.event_id: r.reason for r in judged.collect()} == {1: None, 2: "not_object", 3: "not_object", 4: "not_object", 5: "malformed"}
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "schemaOfVariant(_v" not in plan
+
+
 def test_changes_of_counts_are_found_without_a_call_per_review(spark):
     changes = streams.count_changes(feed_source.parse_feed(spark.createDataFrame(EVENTS[:2], tables.REVIEW_FEED)))
     assert "InPandas" not in changes._jdf.queryExecution().optimizedPlan().toString()
