@@ -160,17 +160,31 @@ def current_reviews(spark: SparkSession, path: str, keep: str = "latest") -> Dat
     return _deciding(versions, keep).where(~F.col("_deleted")).select(*REVIEW_COLUMNS)
 
 
+def only(events: DataFrame, *columns: str) -> DataFrame:
+    """Events with null in the review columns that are not in ``columns``."""
+    unused = [c for c in REVIEW_COLUMNS if c not in ("review_id", *columns)]
+    return events.withColumns({c: F.lit(None).cast(feed_source.EVENT_SCHEMA[c].dataType) for c in unused})
+
+
 def upsert_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                   base: DataFrame | None = None, keep: str = "latest",
-                  select_events: Callable[[DataFrame], DataFrame] | None = None, until_done: bool = True):
-    """Keep a keyed review table current from the feed, batch by batch."""
+                  select_events: Callable[[DataFrame], DataFrame] | None = None, columns: tuple[str, ...] = tuple(REVIEW_COLUMNS),
+                  until_done: bool = True):
+    """Keep a keyed review table current from the feed, batch by batch; review columns that are not in ``columns`` stay null.
+
+    ``select_events`` may use the events several times; one that is delivered twice is there twice.
+    """
     init_state(base, table_path, spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = feed_source.parse_feed(batch)
-        if select_events is not None:
-            events = select_events(events)
-        merge_versions(spark, table_path, events, keep)
+        # one event per review is kept, so repeated deliveries need no removal of their own; all tasks share the parsing, however few files there are
+        events = feed_source.typed_events(feed_source.classify_deliveries(batch.repartition("event_id")))
+        if select_events is None:
+            merge_versions(spark, table_path, only(events, *columns), keep)
+            return
+        parsed = events.persist()
+        merge_versions(spark, table_path, only(select_events(parsed), *columns), keep)
+        parsed.unpersist()
 
     return _run(feed_stream(spark, source), handle, checkpoint, until_done)
 
@@ -220,7 +234,8 @@ def business_rating_stream_job(spark: SparkSession, data_dir: str, root: str | N
     """Running count and mean rating per business: each review's latest
     version counts, deletes remove it, an edit to another business moves it."""
     root = root or _job_dirs(spark, "business_rating")
-    upsert_stream(spark, feed_source_of(data_dir), f"{root}/state", f"{root}/checkpoint")
+    upsert_stream(spark, feed_source_of(data_dir), f"{root}/state", f"{root}/checkpoint",
+                  columns=("business_id", "stars"))
     current = current_reviews(spark, f"{root}/state").where(F.col("business_id").isNotNull())
     return current.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
 

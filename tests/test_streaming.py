@@ -139,6 +139,15 @@ def test_payloads_are_judged_without_patterns_or_whole_schemas(spark):
     assert "regexp_replace" not in plan and "schemaOfVariant(_v" not in plan
 
 
+@pytest.mark.parametrize("job, used", [(streams.business_rating_stream_job, {"business_id", "stars"})])
+def test_stream_tables_hold_only_the_columns_that_count(spark, scratch, job, used):
+    made = {"review_id": "r", "user_id": "u", "business_id": "b", "stars": 3, "useful": 1, "funny": 1, "cool": 1, "text": "t", "date": "2021-06-01 10:00:00"}
+    spark.createDataFrame([_event(1, 0, made), _event(1, 0, made)], tables.REVIEW_FEED).coalesce(1).write.parquet(f"{scratch}/review_feed.parquet")
+    assert [(r.business_id, r.n_reviews, r.avg_stars) for r in job(spark, scratch, root=f"{scratch}/run").collect()] == [("b", 1, 3.0)]
+    state = spark.read.schema(streams.STATE_SCHEMA).parquet(f"{scratch}/run/state").first().asDict()
+    assert {c for c in streams.REVIEW_COLUMNS if state[c] is not None} == {"review_id", *used}
+
+
 def test_changes_of_counts_are_found_without_a_call_per_review(spark):
     changes = streams.count_changes(feed_source.parse_feed(spark.createDataFrame(EVENTS[:2], tables.REVIEW_FEED)))
     assert "InPandas" not in changes._jdf.queryExecution().optimizedPlan().toString()
