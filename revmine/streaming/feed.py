@@ -302,10 +302,12 @@ def daily_business_reviews_stream_job(spark: SparkSession, data_dir: str, root:
     def on_time(events: DataFrame) -> DataFrame:
         e = events.where((F.col("op") == "upsert") & F.col("business_id").isNotNull()).withColumn("_rt", review_time())
         e = is_late(e.where(F.col("_rt").isNotNull()))
-        _append_new(e.where("_late").select(*feed_source.EVENT_SCHEMA.fieldNames()), late_path, feed_source.EVENT_SCHEMA)
+        late = e.where("_late").select(*feed_source.EVENT_SCHEMA.fieldNames()).dropDuplicates(["event_id"])
+        _append_new(late, late_path, feed_source.EVENT_SCHEMA)
         return e.where(~F.col("_late")).drop("_rt", "_late")
 
-    upsert_stream(spark, feed_source_of(data_dir), state, f"{root}/checkpoint", keep="earliest", select_events=on_time)
+    upsert_stream(spark, feed_source_of(data_dir), state, f"{root}/checkpoint", keep="earliest", select_events=on_time,
+                  columns=("business_id", "stars", "date"))
     cur = current_reviews(spark, state, "earliest")
     # the day as written, which is UTC, whatever the session's time zone
     return cur.groupBy("business_id", F.substring("date", 1, 10).cast("date").alias("day")).agg(

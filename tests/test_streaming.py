@@ -139,7 +139,8 @@ def test_payloads_are_judged_without_patterns_or_whole_schemas(spark):
     assert "regexp_replace" not in plan and "schemaOfVariant(_v" not in plan
 
 
-@pytest.mark.parametrize("job, used", [(streams.business_rating_stream_job, {"business_id", "stars"})])
+@pytest.mark.parametrize("job, used", [(streams.business_rating_stream_job, {"business_id", "stars"}),
+                                       (streams.daily_business_reviews_stream_job, {"business_id", "stars", "date"})])
 def test_stream_tables_hold_only_the_columns_that_count(spark, scratch, job, used):
     made = {"review_id": "r", "user_id": "u", "business_id": "b", "stars": 3, "useful": 1, "funny": 1, "cool": 1, "text": "t", "date": "2021-06-01 10:00:00"}
     spark.createDataFrame([_event(1, 0, made), _event(1, 0, made)], tables.REVIEW_FEED).coalesce(1).write.parquet(f"{scratch}/review_feed.parquet")
