@@ -99,6 +99,19 @@ def test_repeated_text(docs):
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == expected
 
 
+def test_repeated_text_shuffles_the_texts_once(spark, capsys):
+    rows = spark.createDataFrame([(i, t, "en", None, None, None) for i, t in enumerate(sample_texts())], SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_text.without_repeats(rows)
+        assert len(found.collect()) == len(sample_texts())
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_runs_merge_in_order_with_their_common_prefixes():
     numbers = random.Random(5)
     runs = [sorted(bytes(numbers.choices(b"ab", k=numbers.randrange(1, 12))) for _ in range(n)) for n in (30, 0, 17, 1, 25)]
