@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from revmine.session import materialize
 
+#: Links that are worth a task of their own: small graphs take few tasks, and few files between them.
+TASK_LINKS = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst) that has a neighbour.
@@ -23,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(pair.where("_ok").select("src", "dst").distinct())
     state = _state(links)
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        tasks = state[0] // TASK_LINKS + 1
+        links = materialize(_small_star(_large_star(links.coalesce(tasks), tasks), tasks))
         new = _state(links)
         if new == state:
             break
@@ -36,16 +40,20 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))")).first())
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _distinct(links: DataFrame, tasks: int) -> DataFrame:
+    return links.coalesce(tasks).distinct().coalesce(tasks)
+
+
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Every larger neighbour of a node now points to the smallest node next to it."""
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     low = both.groupBy("src").agg(F.min("dst").alias("_low")).select("src", F.least("src", "_low").alias("_low"))
-    return both.where(F.col("dst") > F.col("src")).join(low, "src").select(
-        F.col("dst").alias("src"), F.col("_low").alias("dst")).distinct()
+    return _distinct(both.where(F.col("dst") > F.col("src")).join(low, "src").select(
+        F.col("dst").alias("src"), F.col("_low").alias("dst")), tasks)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """A node and its smaller neighbours now point to the smallest of them."""
     low = links.groupBy("src").agg(F.min("dst").alias("_low"))
     moved = links.join(low, "src").where(F.col("dst") != F.col("_low")).select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
-    return moved.unionByName(low.select("src", F.col("_low").alias("dst"))).distinct()
+    return _distinct(moved.unionByName(low.select("src", F.col("_low").alias("dst"))), tasks)

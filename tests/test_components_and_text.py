@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from revmine.functions import fold_case
+from revmine.operators import components
 from revmine.operators.components import connected_components
 from revmine.plans.ratings import rolling_business_rating
+from revmine.session import materialize
 from revmine.sources import tables
 from revmine.sources.pairs import pair_line_rejects, parse_pair_lines
 
@@ -22,6 +24,18 @@ def test_components_without_links(spark):
     assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
 
 
+def test_rounds_over_few_links_take_one_task(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "materialize", lambda df: rounds.append(materialize(df)) or rounds[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+        assert {r.component for r in connected_components(links).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {df.rdd.getNumPartitions() for df in rounds[1:]} == {1}
+
+
 def test_case_never_matters(spark):
     words = spark.createDataFrame([("Großstadt",), ("GROSSSTADT",), ("grossstadt",)], "w string")
     assert words.select(fold_case("w")).distinct().count() == 1
