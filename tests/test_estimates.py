@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from revmine.functions import nfc_frame
 from revmine.operators.similarity import jaccard_join, near_equal_sets
 from revmine.operators.sketches import heavy_hitters, sample_per_group
 from revmine.plans import approx, graph, learn
@@ -67,8 +68,17 @@ def test_near_equal_sets_match_brute_force(spark):
 def test_texts_are_split_once_for_all_shingles(spark):
     reviews = spark.createDataFrame([("r1", "Good food and good wine")], "review_id string, text string")
     runs = approx.review_shingles(reviews).select(F.explode("_sh"))
-    # once for plain texts and once for those that are normalised first
-    assert runs._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 2
+    assert runs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_normalising_texts_reads_them_once(spark, scratch):
+    # made-up texts, one of them with a letter and its accent apart
+    texts = ["plain", "Cafe\u0301", "Caf\u00e9", "", None]
+    spark.createDataFrame([*enumerate(texts)], "n int, text string").write.parquet(f"{scratch}/texts")
+    normal = nfc_frame(spark.read.parquet(f"{scratch}/texts").distinct(), "text", "normal")
+    assert [tuple(r) for r in normal.orderBy("n").collect()] == [
+        (0, "plain", "plain"), (1, "Cafe\u0301", "Caf\u00e9"), (2, "Caf\u00e9", "Caf\u00e9"), (3, "", ""), (4, None, None)]
+    assert normal._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
 
 
 def test_pagerank_matches_power_iteration(spark):
