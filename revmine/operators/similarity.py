@@ -107,17 +107,21 @@ def near_equal_sets(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     members = materialize(sets.select("set_id", F.sort_array("tokens").alias("tokens"))).where(F.size("tokens") > 0).select(
         "set_id", F.xxhash64("tokens").alias("kind"), "tokens")
-    kinds = materialize(members.select("kind", "tokens").dropDuplicates(["kind"]))
+    kinds = materialize(members.groupBy("kind").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")))
     bands_each = math.ceil(math.log(MISS) / math.log1p(-threshold ** BAND_ROWS)) if threshold < 1 else 1
-    banded = kinds.mapInArrow(lambda batches: _with_bands(batches, bands_each), "kind long, n int, bands array<long>").select("kind", "n", F.explode("bands").alias("band"))
-    a, b = (banded.select("band", F.col("kind").alias(f"kind_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    banded = kinds.select("kind", "tokens").mapInArrow(lambda batches: _with_bands(batches, bands_each), "kind long, n int, bands array<long>").select("kind", "n", F.explode("bands").alias("band"))
+    # few bands hold more than one kind: only those are kept, so that the join does not read and sort all bands twice
+    shared = materialize(banded.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("band"))).where(F.col("held") > 1).drop("held"))
+    a, b = (shared.select("band", F.col("kind").alias(f"kind_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     near = (F.col("n_b") >= F.col("n_a") * threshold - 1e-9) & (F.col("n_a") >= F.col("n_b") * threshold - 1e-9)
-    met = a.join(b, "band").where((F.col("kind_a") < F.col("kind_b")) & near).select("kind_a", "kind_b").distinct()
-    tokens_a, tokens_b = (kinds.select(F.col("kind").alias(f"kind_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    met = materialize(a.join(b, "band").where((F.col("kind_a") < F.col("kind_b")) & near).select("kind_a", "kind_b").distinct())
+    compared = kinds.join(met.select(F.explode(F.array("kind_a", "kind_b")).alias("kind")), "kind", "left_semi")
+    tokens_a, tokens_b = (compared.select(F.col("kind").alias(f"kind_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     similar = met.join(tokens_a, "kind_a").join(tokens_b, "kind_b").select(
         "kind_a", "kind_b", (common / (F.size("tokens_a") + F.size("tokens_b") - common)).alias("jaccard")).where(F.col("jaccard") >= threshold - 1e-12)
+    equal = kinds.where(F.col("copies") > 1).select(F.col("kind").alias("kind_a"), F.col("kind").alias("kind_b"), F.lit(1.0).alias("jaccard"))
     ids_a, ids_b = (members.select(F.col("kind").alias(f"kind_{x}"), F.col("set_id").alias(f"id_{x}")) for x in "ab")
-    between = materialize(similar).join(ids_a, "kind_a").join(ids_b, "kind_b").select("id_a", "id_b", "jaccard")
-    within = ids_a.join(ids_b, F.col("kind_a") == F.col("kind_b")).where("id_a < id_b").select("id_a", "id_b", F.lit(1.0).alias("jaccard"))
-    return between.unionByName(within).select(F.least("id_a", "id_b").alias("set_a"), F.greatest("id_a", "id_b").alias("set_b"), "jaccard")
+    pairs = materialize(similar.unionByName(equal)).join(ids_a, "kind_a").join(ids_b, "kind_b").where(
+        (F.col("kind_a") != F.col("kind_b")) | (F.col("id_a") < F.col("id_b")))
+    return pairs.select(F.least("id_a", "id_b").alias("set_a"), F.greatest("id_a", "id_b").alias("set_b"), "jaccard")

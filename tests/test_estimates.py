@@ -65,6 +65,18 @@ def test_near_equal_sets_match_brute_force(spark):
     assert len(got) > 50
 
 
+def test_near_equal_sets_with_equal_sets_repeated_and_missing_ids(spark):
+    ten = [*range(10)]
+    rows = [("a", ten), ("b", ten), ("c", ten), ("c", ten), (None, ten), ("d", ten[:9]), ("e", None), ("f", [])]
+    pairs = near_equal_sets(spark.createDataFrame(rows, "set_id string, tokens array<long>").select(
+        "set_id", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")), 0.8)
+    got = sorted((r.set_a, r.set_b, r.jaccard) for r in pairs.collect())
+    equal = [("a", "b", 1.0), *[("a", "c", 1.0)] * 2, *[("b", "c", 1.0)] * 2]
+    assert got == sorted(equal + [("a", "d", 0.9), ("b", "d", 0.9), *[("c", "d", 0.9)] * 2, ("d", "d", 0.9)])
+    # equal and similar sets get their ids by the same joins: one scan for the pairs and one for each of their sides
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 3
+
+
 def test_texts_are_split_once_for_all_shingles(spark):
     reviews = spark.createDataFrame([("r1", "Good food and good wine")], "review_id string, text string")
     runs = approx.review_shingles(reviews).select(F.explode("_sh"))
