@@ -39,3 +39,9 @@ def duck(data_dir, sql):
             con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
     res = con.sql(sql)
     return res.columns, sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=sort_key)
+
+
+def counting_reads(df):
+    """``df``, and an accumulator of the rows that were read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+    return df.sparkSession.createDataFrame(df.rdd.map(lambda row: read.add(1) or row), df.schema), read

@@ -14,6 +14,7 @@ from revmine.plans import enrich, ratings, statistics
 from revmine.sinks.reports import itemset_report_text, statistics_json
 from revmine.operators.itemsets import report_lines
 from revmine.sources.pairs import pair_line_rejects, parse_pair_lines
+from tests.helpers import counting_reads
 
 REVIEWS = [
     ("r1", "u1", "b1", 5.0, "2018-01-01 00:00:00"),
@@ -56,6 +57,17 @@ def test_review_statistics(spark):
     assert [(e.id, e.n) for e in row.top10_business] == [("b1", 3), ("b3", 2), ("b2", 1), ("b4", 1), ("b9", 1)]
 
 
+def test_review_statistics_read_the_reviews_once(spark):
+    rows = [("u1", None, "2018-01-01"), ("u1", None, "2018-01-01"), (None, "b1", "2017-01-01"), (None, None, None), ("u2", "b1", "2018")]
+    made, read = counting_reads(spark.createDataFrame(rows, "user_id string, business_id string, date string"))
+    row = statistics.review_statistics(made).first()
+    assert (row.n_review, row.n_review_2018, row.n_user, row.n_business) == (5, 3, 2, 1)
+    assert [tuple(e) for e in row.top10_user] == [("u1", 2), ("u2", 1)]
+    assert [tuple(e) for e in row.top10_business] == [("b1", 2)]
+    assert read.value == len(rows)
+    assert tuple(statistics.review_statistics(made.limit(0)).first()) == (0, 0, 0, [], 0, [])
+
+
 def test_statistics_json_is_valid_and_ordered(spark):
     text = statistics_json(statistics.review_statistics(reviews(spark), k=2)).first().value
     report = json.loads(text)

@@ -13,6 +13,7 @@ from revmine.operators.closed import closed_frequent_itemsets
 from revmine.operators.itemsets import closed_itemsets
 from revmine.plans.mining import sampled_frequent_itemsets
 from revmine.session import materialize
+from tests.helpers import counting_reads
 
 baskets_strategy = st.lists(
     st.sets(st.sampled_from(["a", "b", "c", "d", "e", "f", "A", "10", "9"]), min_size=0, max_size=6),
@@ -67,6 +68,13 @@ def test_downward_closed_and_chunk_invariant(spark):
         assert got(apriori.son(members, 2, chunks)[1]) == one
 
 
+def test_both_passes_share_one_read_of_the_baskets(spark):
+    baskets = [{"a", "b", "c"}, {"a", "b"}, {"b", "c"}, {"d"}]
+    pairs, read = counting_reads(as_members(spark, baskets))
+    assert got(apriori.son(pairs, 2, 2)[1]) == brute_force(baskets, 2)
+    assert read.value == sum(map(len, baskets))
+
+
 def test_empty_and_large_support(spark):
     members = as_members(spark, [{"a"}, {"a", "b"}])
     assert apriori.apriori(members, 5).count() == 0
