review_text_search: count the words of each review once for the index

Symptom: Building the search index split and counted every text a first time just to place the postings, and a search read many postings of other words.
Evidence: On 0.07 GB, sorting by range ran the whole word count for a sample (54 of 189 CPU seconds). A search for 11 words read 8.6 of 19.4 million postings, twice.
Fix: Postings are rebalanced by word, which needs no sample and still splits common words over files. Searched words are looked up in short lists, so that files are filtered by each word and not by the range of all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1072 s, shuffle 3.37 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.34 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7848 -> 5266 s, shuffle 20.27 -> 21.18 GB, spill 0.00 -> 0.23 GB, read 18.69 -> 13.96 GB, longest task 73 -> 66 s, peak JVM execution memory of a task 671 -> 805 MB; with hot keys, at 1 GB of input CPU 1664 -> 1055 s, shuffle 3.38 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.34 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,11 +1,15 @@
 """Full-text search over reviews: an index stored as tables, and ranked answers from it.
 
-The index lists, for every word, the reviews that hold it. It is sorted by word, so a search reads only the
-parts of the files that hold its words, whatever the size of the index. Common words spread over many files.
+The index lists, for every word, the reviews that hold it. Each of its files is sorted by word, so a search reads only
+the parts of the files that hold its words, whatever the size of the index. Common words spread over many files.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +36,17 @@ def build_index(reviews: DataFrame, path: str) -> None:
     distinct_reviews(reviews, ["text"]).select(F.monotonically_increasing_id().alias("number"), "review_id", F.coalesce("text", F.lit("")).alias("text")).write.parquet(f"{path}/reviews")
     texts = spark.read.parquet(f"{path}/reviews").select("number", F.explode(F.array(F.sort_array(word_tokens("text")))).alias("sorted"))
     postings = texts.select("number", F.size("sorted").alias("words"), F.inline(_word_counts(F.col("sorted")))).select("word", "number", "times", "words")
-    postings.repartitionByRange("word", "number").sortWithinPartitions("word", "number").write.parquet(f"{path}/postings")
-    texts.agg(F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size("sorted")), F.lit(0)).alias("words")).write.parquet(f"{path}/size")
+    # placing words by range would count all words twice, the first time for a sample; rebalancing splits the files of common words too
+    postings.hint("rebalance", "word").sortWithinPartitions("word", "number").write.parquet(f"{path}/postings")
+    spark.read.parquet(f"{path}/reviews").agg(
+        F.count(F.lit(1)).alias("reviews"), F.coalesce(F.sum(F.size(word_tokens("text"))), F.lit(0)).alias("words")).write.parquet(f"{path}/size")
+
+
+def _one_of(column: str, values: list[str]) -> Column:
+    """Whether ``column`` is one of ``values``, asked in short lists: files are searched for each value of a short list, but for the whole range of a long one."""
+    values, each = sorted(values), max(10, math.ceil(len(values) / 100))
+    lists = [F.col(column).isin(values[i:i + each]) for i in range(0, len(values), each)]
+    return reduce(or_, lists, F.lit(False))
 
 
 def search(spark: SparkSession, path: str, queries: dict[int, str], k: int = 10) -> DataFrame:
@@ -45,7 +58,7 @@ def search(spark: SparkSession, path: str, queries: dict[int, str], k: int = 10)
         "query_no", F.explode(F.array_distinct(word_tokens("query"))).alias("word"))
     words = [r.word for r in asked.select("word").distinct().collect()]  # the words of the queries
     size = spark.read.parquet(f"{path}/size").first()
-    postings = spark.read.parquet(f"{path}/postings").where(F.col("word").isin(words))
+    postings = spark.read.parquet(f"{path}/postings").where(_one_of("word", words))
     holders = postings.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     weights = asked.join(holders, "word").select("query_no", "word", F.log(1 + (size.reviews - F.col("d") + 0.5) / (F.col("d") + 0.5)).alias("weight"))
     mean = size.words / size.reviews if size.words else 1.0

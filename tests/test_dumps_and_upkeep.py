@@ -4,6 +4,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from revmine.plans import dumps, search, upkeep
 from revmine.operators.sequences import frequent_sequences
@@ -94,6 +95,29 @@ def test_postings_name_reviews_by_number(spark, scratch):
     assert [r.review_id for r in search.search(spark, f"{scratch}/same", {1: "tea"}, k=2).orderBy("rank").collect()] == ["a", "b"]
 
 
+def test_building_the_index_does_not_split_texts_for_a_sample(spark, scratch, monkeypatch):
+    texts = ["b a B", "a", "", None, "c a", "a a b"]
+    made = spark.createDataFrame([(str(i), "u", "b", 5.0, 0, 0, 0, t, "") for i, t in enumerate(texts)], tables.REVIEWS)
+    split = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(search, "word_tokens", F.udf(lambda text: split.add(1) or text.lower().split(), "array<string>"))
+    search.build_index(made, f"{scratch}/index")
+    assert split.value == 2 * len(texts)  # once for the postings and once for the size
+    assert tuple(spark.read.parquet(f"{scratch}/index/size").first()) == (6, 9)
+    files = spark.read.parquet(f"{scratch}/index/postings").select("word", "number", F.input_file_name().alias("file")).collect()
+    for file in {r.file for r in files}:
+        held = [(r.word, r.number) for r in files if r.file == file]
+        assert held == sorted(held)
+
+
+def test_many_words_are_looked_up_in_short_lists(spark):
+    words = [f"w{i:04}" for i in range(3000)]
+    df = spark.createDataFrame([(w,) for w in (*words[::500], "w00005", None)], "word string")
+    for n in (0, 1, 10, 11, 3000):
+        asked = words[:n]
+        assert sorted(r.word for r in df.where(search._one_of("word", asked)).collect()) == [w for w in words[::500] if w in asked]
+    assert df.where(search._one_of("word", words[:25]))._jdf.queryExecution().analyzed().toString().count(" IN (") == 3
+
+
 def test_sequences_keep_their_order(spark):
     made = [("u1", "a", 1), ("u1", "b", 2), ("u1", "c", 3), ("u2", "a", 1), ("u2", "c", 5), ("u2", "b", 4), ("u3", "b", 1), ("u3", "a", 1), ("u3", "c", 2)]
     visits = spark.createDataFrame(made, "user_id string, item string, at long")
